@@ -18,6 +18,18 @@ RECORD_MAP = "map<string,variant>"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+def bind(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add computed columns that later filters cannot inline.
+
+    The values come out of a one-row ``inline`` generator, and Catalyst
+    does not push predicates below a generator's output, so an expensive
+    expression (a JSON parse, a path lookup) is evaluated once per row
+    instead of once per reference in every pushed-down filter.
+    """
+    return df.select(
+        "*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def record_map(record: Column) -> Column:
     """Top-level keys of a JSON object, in order; null for non-objects."""
     return F.from_json(record, RECORD_MAP)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.functions.fingerprint import fingerprint_of_stored
-from factloom.functions.json import path_values, record_map, value_text
+from factloom.functions.json import bind, path_values, record_map, value_text
 from factloom.functions.numbers import value_stripped, year_prefix, year_stripped
 from factloom.functions.text import clean_text, trim_ws
 from factloom.operators import normalize as N
@@ -128,7 +128,7 @@ def schema_drift_report(spark, folder):
 # -- Cleaning and parsing ----------------------------------------------------
 
 def clean_text_columns(spark, folder):
-    recs = _records(_t(spark, folder)).withColumn("m", record_map(F.col("record")))
+    recs = bind(_records(_t(spark, folder)), {"m": record_map(F.col("record"))})
     with_key = recs.where(F.map_contains_key("m", F.lit("Elemen")))
     raw = value_text(F.try_element_at("m", F.lit("Elemen")))
     return with_key.select("fetch_id", "src_row", raw.alias("elemen_raw"),
@@ -144,7 +144,7 @@ def coerce_year_prefix(spark, folder):
 
 
 def coerce_value_prefix(spark, folder):
-    recs = _records(_t(spark, folder)).withColumn("m", record_map(F.col("record")))
+    recs = bind(_records(_t(spark, folder)), {"m": record_map(F.col("record"))})
     return N.year_cells(recs)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from factloom.functions.fingerprint import fingerprint_of_double
 from factloom.functions.json import (
+    bind,
     json_null,
     path_values,
     record_map,
@@ -50,7 +51,7 @@ def api_records_with_specs(records: DataFrame, checked_specs: DataFrame) -> Data
         "elemen_field", "tahun_field", "nilai_field", "satuan_field", "unit_field",
         "year_column_regex", "valid",
     )
-    return records.join(api_specs, "resource_id").withColumn("m", record_map(F.col("record")))
+    return bind(records.join(api_specs, "resource_id"), {"m": record_map(F.col("record"))})
 
 
 def field_mapping(records: DataFrame, checked_specs: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def field_mapping(records: DataFrame, checked_specs: DataFrame) -> DataFrame:
 def with_indicator(recs: DataFrame) -> DataFrame:
     """Add ``elemen`` (trimmed text at elemen_field) and keep non-blank ones."""
     recs = path_values(recs, "m", {"_e": F.col("elemen_field")})
-    return recs.withColumn("elemen", clean_text(value_text(F.col("_e")))).where(
+    return bind(recs, {"elemen": clean_text(value_text(F.col("_e")))}).where(
         F.col("elemen").isNotNull()
     ).drop("_e")
 
@@ -127,7 +128,7 @@ def with_unit(recs: DataFrame) -> DataFrame:
         F.col("_u")
     )
     raw = F.when(mapped_ok, F.col("_u")).otherwise(F.try_element_at("m", F.lit("Satuan")))
-    return recs.withColumn("satuan", clean_text(value_text(raw))).drop("_u")
+    return bind(recs, {"satuan": clean_text(value_text(raw))}).drop("_u")
 
 
 def unit_fallback(records: DataFrame, checked_specs: DataFrame) -> DataFrame:
