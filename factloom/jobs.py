@@ -444,3 +444,45 @@ def unit_conflict_audit(spark, folder):
 
 def fingerprint_audit(spark, folder):
     return Q.fingerprint_audit(_t(spark, folder).facts)
+
+
+# -- Streams -----------------------------------------------------------------
+
+def _stream_store(spark, t: Tables, label: str) -> FactStore:
+    store = FactStore(spark, new_store_root(spark, label))
+    store.bootstrap(U.stored_from_facts_long(t.facts))
+    return store
+
+
+def stream_api_ingest(spark, folder, files_per_trigger=None):
+    """API responses as a stream merged into the fact table; runs until caught up."""
+    from factloom.streaming.ingest import start_api_ingest, table_stream
+
+    t = _t(spark, folder)
+    store = _stream_store(spark, t, "api-stream")
+    pages = table_stream(spark, folder, "api_pages", t.pages.schema, files_per_trigger)
+    start_api_ingest(pages, t.specs, store, f"{store.root}/_checkpoint").awaitTermination()
+    return store.fact_table()
+
+
+def stream_file_ingest(spark, folder, files_per_trigger=None):
+    """Landed file versions as a stream merged into the fact table."""
+    from factloom.streaming.ingest import start_file_ingest, table_stream
+
+    t = _t(spark, folder)
+    store = _stream_store(spark, t, "file-stream")
+    files = table_stream(spark, folder, "landed_files", t.files.schema, files_per_trigger)
+    start_file_ingest(files, t.specs, store, f"{store.root}/_checkpoint").awaitTermination()
+    return store.fact_table()
+
+
+def stream_category_stats(spark, folder, files_per_trigger=None):
+    """Category statistics maintained over the fact table read as a stream."""
+    from factloom.streaming.ingest import table_stream
+    from factloom.streaming.reports import category_stats_from_rollup, start_category_rollup
+
+    t = _t(spark, folder)
+    root = new_store_root(spark, "category-stream")
+    facts = table_stream(spark, folder, "facts_long", t.facts.schema, files_per_trigger)
+    start_category_rollup(facts, f"{root}/rollup", f"{root}/_checkpoint").awaitTermination()
+    return category_stats_from_rollup(spark, f"{root}/rollup")
