@@ -486,3 +486,25 @@ def stream_category_stats(spark, folder, files_per_trigger=None):
     facts = table_stream(spark, folder, "facts_long", t.facts.schema, files_per_trigger)
     start_category_rollup(facts, f"{root}/rollup", f"{root}/_checkpoint").awaitTermination()
     return category_stats_from_rollup(spark, f"{root}/rollup")
+
+
+# -- Live API ------------------------------------------------------------------
+
+DATASTORE_URL_CONF = "spark.factloom.datastore.urlTemplate"
+
+
+def api_paged_scan(spark, folder, url_template=None):
+    """Read every configured API resource from the live datastore, resuming at
+    saved offsets.  The URL template comes from the argument or the session
+    setting ``spark.factloom.datastore.urlTemplate``; without one every
+    resource reports a failed response."""
+    from factloom.sources.datastore import read_pages
+
+    t = _t(spark, folder)
+    template = url_template or spark.conf.get(DATASTORE_URL_CONF, None)
+    starts = (t.specs.where((F.col("source_type") == "api") & F.col("resource_id").isNotNull())
+              .select("resource_id").distinct()
+              .join(P.saved_offsets(t.offsets), "resource_id", "left"))
+    resources = [{"resource_id": r.resource_id, "start_offset": r.last_offset or 0}
+                 for r in starts.collect()]
+    return read_pages(spark, resources, template)
