@@ -58,6 +58,13 @@ def value_text(value: Column) -> Column:
     )
 
 
+def cell_string(value: Column) -> Column:
+    """A JSON value as plain text for number parsing: strings as is, numbers in
+    their decimal digits, null for JSON null, objects and arrays.  Cheaper
+    than ``value_text`` and parses to the same number."""
+    return F.try_variant_get(value, "$", "string")
+
+
 def value_json(value: Column) -> Column:
     """JSON text of a value; a JSON null gives ``null``, absent gives null."""
     return F.when(value.isNull(), F.lit(None)).otherwise(F.to_json(value))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from factloom.functions.fingerprint import fingerprint_of_double
 from factloom.functions.json import (
     bind,
+    cell_string,
     json_null,
     path_values,
     record_map,
@@ -109,7 +110,7 @@ def long_api_facts(recs: DataFrame) -> DataFrame:
         "kategori",
         "elemen",
         year_prefix(value_text(F.col("_t"))).alias("tahun"),
-        value_prefix(value_text(F.col("_n"))).alias("nilai"),
+        value_prefix(cell_string(F.col("_n"))).alias("nilai"),
         clean_text(value_text(F.col("_s"))).alias("satuan"),
         F.col("record").alias("raw_json"),
         F.col("resource_id").alias("source_ref"),
@@ -171,7 +172,7 @@ def wide_api_facts(recs: DataFrame) -> DataFrame:
         "kategori",
         "elemen",
         "tahun",
-        value_prefix(value_text(F.col("cell"))).alias("nilai"),
+        value_prefix(cell_string(F.col("cell"))).alias("nilai"),
         "satuan",
         provenance_json().alias("raw_json"),
         F.col("resource_id").alias("source_ref"),

@@ -10,7 +10,9 @@ A run goes through these steps, each a Spark job:
 3. normalise the written sources' records into facts (resuming API
    sources at their saved offsets), apply the year filter and per-source
    limit, mark facts that cannot be stored, and write this checked load to
-   the run folder, which cuts the lineage for everything that follows;
+   the run folder, which cuts the lineage for everything that follows
+   (landed files are decoded once per run and the decoded rows serve both
+   validation and loading);
 4. quarantine rejected facts, deduplicate the storable ones by fingerprint
    and merge them into the touched partitions of the fact table;
 5. append a start and an end event per processed source to the run log and,
@@ -41,7 +43,7 @@ from factloom.operators.upsert import (
     stored_from_facts_long,
 )
 from factloom.plans.store import FactStore
-from factloom.sources.files import file_rows, latest_versions, source_validation
+from factloom.sources.files import decode_latest, owned_rows, source_validation
 from factloom.sources.pages import (
     api_page_unnest,
     checkpoint_resume,
@@ -69,7 +71,7 @@ class RunOptions:
         return self.since is not None or self.limit != 0
 
 
-def source_failures(tables: Tables) -> DataFrame:
+def source_failures(tables: Tables, decoded: DataFrame | None = None) -> DataFrame:
     """Per spec: ``failed`` and the reason, as load metrics define failure.
 
     A spec fails when validation lists problems; a file source also when
@@ -80,7 +82,7 @@ def source_failures(tables: Tables) -> DataFrame:
     checked = with_spec_checks(tables.specs)
     health = fetch_health_report(tables.pages).select(
         F.col("resource_id"), "n_responses", "n_failed", "n_offsets_lost")
-    files = source_validation(tables.files, tables.specs).select(
+    files = source_validation(tables.files, tables.specs, decoded).select(
         "source_id", "file_found", "data_rows", "missing_fields", "is_valid")
     joined = checked.join(health, "resource_id", "left").join(files, "source_id", "left")
     is_api = F.col("source_type") == "api"
@@ -106,11 +108,11 @@ def source_failures(tables: Tables) -> DataFrame:
     )
 
 
-def plan_sources(tables: Tables, opts: RunOptions) -> DataFrame:
+def plan_sources(tables: Tables, opts: RunOptions, decoded: DataFrame | None = None) -> DataFrame:
     """Selected sources with their run order and fate: written, failed or skipped."""
     selected = source_selection(tables.specs, opts.mode, opts.only, opts.source).select(
         "source_id")
-    plan = source_failures(tables).join(selected, "source_id", "left_semi").withColumn(
+    plan = source_failures(tables, decoded).join(selected, "source_id", "left_semi").withColumn(
         "seq", F.struct(F.when(F.col("source_type") == "api", 0).otherwise(1).alias("t"),
                         F.col("source_id").alias("id")))
     if not opts.fail_fast:
@@ -128,16 +130,21 @@ def plan_sources(tables: Tables, opts: RunOptions) -> DataFrame:
     return plan.withColumn("fate", fate).drop("first_fail")
 
 
-def load_facts(tables: Tables, written: DataFrame, opts: RunOptions) -> DataFrame:
-    """Facts of the written sources, before the year filter and limit."""
+def load_facts(tables: Tables, written: DataFrame, opts: RunOptions,
+               decoded: DataFrame | None = None) -> DataFrame:
+    """Facts of the written sources, before the year filter and limit.
+
+    ``decoded`` (``decode_latest`` output) avoids decoding the files again."""
     checked = with_spec_checks(tables.specs).join(
         written.select("source_id"), "source_id", "left_semi")
     records = api_page_unnest(tables.pages)
     if opts.use_offsets:
         records = checkpoint_resume(records, tables.offsets)
     from_api = api_facts(records, checked)
-    file_specs = tables.specs.join(written.select("source_id"), "source_id", "left_semi")
-    rows = file_rows(latest_versions(tables.files), file_specs)
+    if decoded is None:
+        decoded = decode_latest(tables.files, tables.specs)
+    rows = owned_rows(decoded, tables.files, tables.specs).join(
+        written.select("source_id"), "source_id", "left_semi")
     from_files = file_facts(rows, tables.specs)
     return from_api.unionByName(from_files)
 
@@ -150,9 +157,10 @@ def dry_run_preview(tables: Tables, opts: RunOptions) -> DataFrame:
     """Facts each selected source would write; nothing is written."""
     preview = RunOptions(opts.mode, opts.only, opts.source, opts.since, opts.limit,
                          opts.use_offsets, fail_fast=False)
-    plan = plan_sources(tables, preview)
-    facts = since_filter(load_facts(tables, plan.where(F.col("fate") == "written"), preview),
-                         opts.since)
+    decoded = decode_latest(tables.files, tables.specs)
+    plan = plan_sources(tables, preview, decoded)
+    facts = since_filter(
+        load_facts(tables, plan.where(F.col("fate") == "written"), preview, decoded), opts.since)
     counts = limit_per_source(facts, opts.limit).groupBy("source_id").agg(
         F.count("*").alias("n"))
     return plan.join(counts, "source_id", "left").select(
@@ -181,11 +189,12 @@ def run_ingest(tables: Tables, store: FactStore, opts: RunOptions,
     if not store.exists():
         store.bootstrap(stored_from_facts_long(tables.facts))
 
-    plan = store.checkpoint(plan_sources(tables, opts), run_id, "plan")
+    decoded = store.checkpoint(decode_latest(tables.files, tables.specs), run_id, "decoded")
+    plan = store.checkpoint(plan_sources(tables, opts, decoded), run_id, "plan")
     written = plan.where(F.col("fate") == "written")
     processed = plan.where(F.col("fate") != "skipped")
 
-    raw = load_facts(tables, written, opts)
+    raw = load_facts(tables, written, opts, decoded)
     totals = raw.groupBy("source_id").agg(F.count("*").alias("total_before_filters"))
     load = store.checkpoint(filtered_load(raw, opts), run_id, "load")
 

@@ -157,14 +157,32 @@ def latest_versions(files: DataFrame) -> DataFrame:
     return files.join(latest.select("file_id"), "file_id", "left_semi")
 
 
-def source_validation(files: DataFrame, specs: DataFrame) -> DataFrame:
+def decode_latest(files: DataFrame, specs: DataFrame) -> DataFrame:
+    """Latest landed version of every file base name, decoded once for each
+    file spec of that base name with the spec's own options."""
+    return decode_pairs(file_spec_pairs(latest_versions(files), specs, owners_only=False))
+
+
+def owned_rows(decoded: DataFrame, files: DataFrame, specs: DataFrame) -> DataFrame:
+    """Data rows of decoded pairs whose spec owns the file, with file metadata."""
+    owners = file_owner(specs).select("source_id")
+    rows = decoded.where(F.col("kind") == "row").join(owners, "source_id", "left_semi")
+    return _with_file_meta(rows, files).select(
+        "file_id", "source_id", "source_ref", "file_path", "modified_at", "src_row", "cells"
+    )
+
+
+def source_validation(files: DataFrame, specs: DataFrame,
+                      decoded: DataFrame | None = None) -> DataFrame:
     """Per file spec: is its latest file there, readable, non-empty and does it
-    hold every mapped column?"""
+    hold every mapped column?  ``decoded`` may pass ``decode_latest`` output
+    that is reused for loading."""
     file_specs = specs.where(F.col("source_type") == "csv").withColumn(
         "source_ref", base_name(F.col("file_path"))
     )
-    latest = latest_versions(files)
-    status = file_status(latest, specs, owners_only=False).select(
+    if decoded is None:
+        decoded = decode_latest(files, specs)
+    status = decoded.where(F.col("kind") == "file").select(
         "source_id", "file_id", "columns", "n_rows", "error"
     )
     joined = file_specs.join(status, "source_id", "left")

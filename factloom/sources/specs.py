@@ -8,36 +8,25 @@ nothing, and every problem is listed, not just the first.
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from factloom.functions.text import base_name, is_blank, lower_extension
 
 SUPPORTED_EXTENSIONS = (".csv", ".xlsx")
 
 
-@F.pandas_udf(T.StructType([T.StructField("compiles", T.BooleanType()),
-                             T.StructField("groups", T.IntegerType())]))
-def _pattern_info(patterns: pd.Series) -> pd.DataFrame:
-    compiles, groups = [], []
-    for pattern in patterns:
-        if pattern is None:
-            compiles.append(None)
-            groups.append(None)
-            continue
-        try:
-            compiled = re.compile(pattern)
-        except (re.error, OverflowError, RecursionError):
-            compiles.append(False)
-            groups.append(None)
-        else:
-            compiles.append(True)
-            groups.append(compiled.groups)
-    return pd.DataFrame({"compiles": compiles, "groups": groups})
+def pattern_compiles(pattern: Column) -> Column:
+    """Whether Java's regex engine, which later applies the pattern, accepts it."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.when(pattern.isNotNull(), compiled.isNotNull())
+
+
+def capturing_groups(pattern: Column) -> Column:
+    """Number of capturing groups: unescaped ``(`` outside character classes,
+    not opening a non-capturing construct (named groups count)."""
+    bare = F.regexp_replace(F.regexp_replace(pattern, r"\\.", ""), r"\[[^\]]*\]", "")
+    return F.size(F.regexp_extract_all(bare, F.lit(r"\((?!\?)|\(\?<[A-Za-z]"), 0))
 
 
 def _is_set(col: Column) -> Column:
@@ -58,11 +47,13 @@ def with_spec_checks(specs: DataFrame) -> DataFrame:
     has_regex = _is_set(F.col("year_column_regex"))
     uses_regex = has_regex & ~long_mapped
 
-    checked = specs.withColumn(
-        "_pattern", F.when(uses_regex, F.col("year_column_regex"))
-    ).withColumn("_info", _pattern_info(F.col("_pattern")))
-    pattern_ok = F.coalesce(F.col("_info.compiles"), F.lit(False))
-    groups = F.col("_info.groups")
+    pattern = F.when(uses_regex, F.col("year_column_regex"))
+    checked = specs.withColumns({
+        "_compiles": pattern_compiles(pattern),
+        "_groups": F.when(uses_regex, capturing_groups(pattern)),
+    })
+    pattern_ok = F.coalesce(F.col("_compiles"), F.lit(False))
+    groups = F.col("_groups")
 
     no_locator = (is_api & ~_is_set(F.col("resource_id"))) | (
         is_file & ~_is_set(F.col("file_path"))
@@ -104,7 +95,7 @@ def with_spec_checks(specs: DataFrame) -> DataFrame:
             "source_ref",
             F.when(is_api, F.col("resource_id")).otherwise(base_name(F.col("file_path"))),
         )
-        .drop("_pattern", "_info")
+        .drop("_compiles", "_groups")
     )
 
 
