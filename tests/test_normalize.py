@@ -122,3 +122,20 @@ def test_since_limit_and_reasons(spark):
     assert reasons[3] == ["kategori_too_long", "value_out_of_range"]
     assert reasons[4] == ["value_out_of_range"]
     assert reasons[0] == []
+
+
+def test_range_rank_equals_window_rank(spark):
+    from pyspark.sql import Window
+
+    rows = [("api", "hot" if i % 3 else f"s{i % 5}", i // 7, i % 7, 0, i % 4)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "source_type string, source_ref string, origin_id long, "
+                               "src_row long, src_col int, tahun int").withColumn(
+        "load_ts", F.lit(None).cast("timestamp_ntz")).repartition(7)
+    by_ranges = {(r.source_ref, r.origin_id, r.src_row): r._rank
+                 for r in N._rank_by_ranges(df).collect()}
+    by_window = {(r.source_ref, r.origin_id, r.src_row): r._rank
+                 for r in N._rank_by_window(df).collect()}
+    assert by_ranges == by_window
+    assert N.limit_per_source(df, 1500).count() == sum(min(1500, c) for c in (
+        df.groupBy("source_ref").count().toPandas()["count"]))
