@@ -15,8 +15,14 @@ RECORD_COLUMNS = ("fetch_id", "resource_id", "fetched_at", "src_row", "record")
 
 
 def distinct_responses(pages: DataFrame) -> DataFrame:
-    """One row per fetch_id, with a ``succeeded`` flag."""
-    return pages.dropDuplicates(["fetch_id"]).withColumn(
+    """One row per fetch_id, with a ``succeeded`` flag.
+
+    Rows sharing a fetch_id are identical copies, so whole-row ``distinct``
+    removes them; it groups on the row itself (a hash aggregate without
+    buffers), where keeping one row per id would need a sort-based
+    aggregate over the page payloads.
+    """
+    return pages.distinct().withColumn(
         "succeeded",
         F.coalesce(F.col("success"), F.lit(False)) & F.col("result").isNotNull(),
     )
