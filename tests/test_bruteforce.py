@@ -159,3 +159,69 @@ def test_clean_text_columns_match_plain_python(spark, data_dir):
     got = [(r.fetch_id, r.src_row, r.elemen_raw, r.elemen)
            for r in jobs.clean_text_columns(spark, folder).collect()]
     assert sorted(map(_key, got)) == sorted(map(_key, want))
+
+
+def test_file_ingest_matches_direct_decoding(spark, data_dir):
+    from factloom.sources.decoders import FileDecodeError, decode_file
+
+    folder = os.path.join(data_dir, "sf0.1")
+    specs = [s for s in pq.read_table(f"{folder}/source_specs.parquet").to_pylist()
+             if s["source_type"] == "csv"]
+    owner = {}
+    for s in sorted(specs, key=lambda s: s["source_id"]):
+        owner.setdefault(s["file_path"].rsplit("/", 1)[-1], s)
+    want = []
+    for f in pq.read_table(f"{folder}/landed_files.parquet").to_pylist():
+        name = f["file_path"].rsplit("/", 1)[-1]
+        spec = owner.get(name)
+        if spec is None:
+            continue
+        ext = ("." + name.rsplit(".", 1)[-1].lower()) if "." in name else ""
+        try:
+            header, body = decode_file(f["content"], ext, spec["delimiter"], spec["has_header"],
+                                       spec["encoding"])
+        except FileDecodeError:
+            continue
+        for i, row in enumerate(body, start=1):
+            want.append((f["file_id"], spec["source_id"], name, i,
+                         json.dumps(dict(zip(header, row)), sort_keys=True)))
+    got = [(r.file_id, r.source_id, r.source_ref, r.src_row, json.dumps(r.cells, sort_keys=True))
+           for r in jobs.file_ingest(spark, folder).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_payload_merge_matches_plain_python(spark, data_dir):
+    from factloom.operators.quality import merge_json
+
+    folder = os.path.join(data_dir, "sf0.01")
+    records, _ = load(folder)
+    fetched = {p["fetch_id"]: p["fetched_at"]
+               for p in pq.read_table(f"{folder}/api_pages.parquet").to_pylist()}
+    latest = {}
+    for fetch_id, res, _row, text in records:
+        rec = json.loads(text)
+        if not isinstance(rec.get("_id"), int):
+            continue
+        key = (res, rec["_id"])
+        order = (fetched[fetch_id], fetch_id)
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, rec)
+    patches = {}
+    for p in pq.read_table(f"{folder}/record_patches.parquet").to_pylist():
+        try:
+            value = json.loads(p["patch_json"]) if p["patch_json"] is not None else None
+        except ValueError:
+            continue
+        if isinstance(value, dict):
+            patches.setdefault((p["resource_id"], p["record_id"]), []).append(
+                ((p["submitted_at"], p["patch_id"]), value))
+    want = {}
+    for key, items in patches.items():
+        if key in latest:
+            merged = latest[key][1]
+            for _, patch in sorted(items, key=lambda x: x[0]):
+                merged = merge_json(merged, patch)
+            want[key] = (len(items), merged)
+    got = {(r.resource_id, r.record_id): (r.n_patches, json.loads(r.merged))
+           for r in jobs.payload_merge(spark, folder).collect()}
+    assert got == want
