@@ -213,16 +213,18 @@ def file_version_diff(files: DataFrame, specs: DataFrame) -> DataFrame:
         F.col("prev_file_id").isNotNull()
     ).select("file_id", "prev_file_id", "file_path")
 
-    status = file_status(files, specs).select(
-        "file_id", (F.col("error").isNull()).alias("parsed")
-    )
     canonical = F.to_json(F.map_from_entries(F.array_sort(F.map_entries("cells"))))
-    counts = (
-        file_rows(files, specs)
-        .select("file_id", F.sha2(canonical, 256).alias("row_key"))
-        .groupBy("file_id", "row_key")
-        .agg(F.count("*").alias("n"))
+    decoded = decode_pairs(file_spec_pairs(files, specs)).select(
+        "file_id", "kind",
+        F.when(F.col("kind") == "row", F.sha2(canonical, 256)).alias("row_key"),
+        F.when(F.col("kind") == "file", F.col("error").isNull()).alias("parsed"),
     )
+    # One aggregation over the decoded rows gives both the per-row counts and
+    # the parse status, so each file version is decoded once.
+    grouped = decoded.groupBy("file_id", "row_key").agg(
+        F.count("*").alias("n"), F.max("parsed").alias("parsed"))
+    status = grouped.where(F.col("row_key").isNull()).select("file_id", "parsed")
+    counts = grouped.where(F.col("row_key").isNotNull()).select("file_id", "row_key", "n")
     current = pairs.join(counts, "file_id").select(
         "file_id", "prev_file_id", "row_key", F.col("n").alias("n_cur")
     )

@@ -225,3 +225,43 @@ def test_payload_merge_matches_plain_python(spark, data_dir):
     got = {(r.resource_id, r.record_id): (r.n_patches, json.loads(r.merged))
            for r in jobs.payload_merge(spark, folder).collect()}
     assert got == want
+
+
+def test_file_version_diff_matches_plain_python(spark, data_dir):
+    from collections import Counter
+
+    from factloom.sources.decoders import FileDecodeError, decode_file
+
+    folder = os.path.join(data_dir, "sf0.1")
+    specs = [s for s in pq.read_table(f"{folder}/source_specs.parquet").to_pylist()
+             if s["source_type"] == "csv"]
+    owner = {}
+    for s in sorted(specs, key=lambda s: s["source_id"]):
+        owner.setdefault(s["file_path"].rsplit("/", 1)[-1], s)
+    versions = {}
+    for f in pq.read_table(f"{folder}/landed_files.parquet").to_pylist():
+        name = f["file_path"].rsplit("/", 1)[-1]
+        spec = owner.get(name)
+        if spec is None:
+            continue
+        ext = ("." + name.rsplit(".", 1)[-1].lower()) if "." in name else ""
+        try:
+            header, body = decode_file(f["content"], ext, spec["delimiter"], spec["has_header"],
+                                       spec["encoding"])
+            rows = Counter(json.dumps(dict(zip(header, r)), sort_keys=True) for r in body)
+        except FileDecodeError:
+            rows = None
+        versions.setdefault(f["file_path"], []).append((f["modified_at"], f["file_id"], rows))
+    want = set()
+    for path_, vs in versions.items():
+        vs.sort(key=lambda v: (v[0], v[1]))
+        for (_, prev_id, prev), (_, fid, cur) in zip(vs, vs[1:]):
+            if prev is None or cur is None:
+                want.add((fid, prev_id, path_, None, None, None))
+            else:
+                both = sum((cur & prev).values())
+                want.add((fid, prev_id, path_, sum(cur.values()), sum(cur.values()) - both,
+                          sum(prev.values()) - both))
+    got = {(r.file_id, r.prev_file_id, r.file_path, r.n_rows, r.n_added, r.n_removed)
+           for r in jobs.file_version_diff(spark, folder).collect()}
+    assert got == want
