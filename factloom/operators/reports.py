@@ -466,3 +466,47 @@ FROM refs r
 LEFT JOIN stored s USING (source_type, source_ref)
 LEFT JOIN events e USING (source_type, source_ref)
 """
+
+SERIES_GAP_REPORT_SQL = f"""
+WITH t AS ({TREND_SERIES_SQL})
+SELECT kategori, elemen, satuan, source_ref,
+       min(tahun) AS first_year, max(tahun) AS last_year, CAST(count(*) AS INTEGER) AS n_years,
+       list_sort(list_filter(range(min(tahun), max(tahun) + 1),
+                             lambda y: NOT list_contains(list(tahun), y))) AS missing_years
+FROM t
+WHERE tahun BETWEEN 1900 AND 2100
+GROUP BY kategori, elemen, satuan, source_ref
+"""
+
+SOURCE_VOLUME_REPORT_SQL = """
+WITH s AS (
+  SELECT source_type, source_ref, count(*) AS n_facts,
+         CAST(coalesce(sum(strlen(raw_json)), 0) AS BIGINT) AS payload_bytes
+  FROM facts_long GROUP BY ALL),
+u AS (
+  SELECT *, CASE WHEN payload_bytes >= 1099511627776 THEN 4
+                 WHEN payload_bytes >= 1073741824 THEN 3
+                 WHEN payload_bytes >= 1048576 THEN 2
+                 WHEN payload_bytes >= 1024 THEN 1 ELSE 0 END AS i
+  FROM s)
+SELECT source_type, source_ref, n_facts, payload_bytes,
+       CASE WHEN payload_bytes = 0 THEN '0 Bytes'
+            ELSE rtrim(regexp_replace(CAST(round(CAST(payload_bytes AS DECIMAL(38, 6))
+                                                 / CAST(pow(1024, i) AS DECIMAL(38, 0)), 2)
+                                           AS VARCHAR), '(\\.\\d*?)0+$', '\\1'), '.')
+                 || ' ' || ['Bytes', 'KB', 'MB', 'GB', 'TB'][i + 1] END AS size_text
+FROM u
+"""
+
+_BLANK = "regexp_matches({c}, '^[\\\\s\\\\pZ\\\\x{{0085}}\\\\x{{FEFF}}]*$')"
+COMPLETENESS_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR {_BLANK.format(c=c)}" if c in ("kategori", "elemen", "satuan", "raw_json",
+                                            "source_type", "source_ref", "hash_key") else "")
+    + f") AS n_empty, CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR {_BLANK.format(c=c)}" if c in ("kategori", "elemen", "satuan", "raw_json",
+                                            "source_type", "source_ref", "hash_key") else "")
+    + ") / count(*) END AS share_empty FROM facts_long"
+    for c in FACT_TABLE_FIELDS
+)

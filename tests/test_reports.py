@@ -29,6 +29,9 @@ CASES = {
     "multi_year_comparison": R.MULTI_YEAR_COMPARISON_SQL,
     "revision_history": R.REVISION_HISTORY_SQL,
     "explorer_page": R.EXPLORER_PAGE_SQL,
+    "series_gap_report": R.SERIES_GAP_REPORT_SQL,
+    "source_volume_report": R.SOURCE_VOLUME_REPORT_SQL,
+    "completeness_profile": R.COMPLETENESS_PROFILE_SQL,
     "source_freshness_report": R.SOURCE_FRESHNESS_REPORT_SQL,
     "year_validity_audit": Q.YEAR_VALIDITY_AUDIT_SQL,
     "email_validity_audit": Q.EMAIL_VALIDITY_AUDIT_SQL,
