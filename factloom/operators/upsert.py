@@ -62,13 +62,22 @@ def classify_changes(deduped: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def stored_from_facts_long(facts: DataFrame) -> DataFrame:
-    """A ``facts_long`` table in the store layout, one row per fingerprint."""
+    """A ``facts_long`` table in the store layout, one row per fingerprint.
+
+    Repeated fingerprints are found with a narrow aggregate on ``hash_key``
+    alone; only their rows are shuffled to pick the latest revision, and
+    every other row goes straight through (an anti join against the usually
+    tiny set of repeated keys).
+    """
     cols = [c for c in FACT_TABLE_COLUMNS]
-    latest = facts.groupBy("hash_key").agg(
+    repeated = facts.groupBy("hash_key").agg(F.count("*").alias("_n")).where(
+        F.col("_n") > 1).select("hash_key")
+    single = facts.join(repeated, "hash_key", "left_anti").select(*cols)
+    resolved = facts.join(repeated, "hash_key", "left_semi").groupBy("hash_key").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols if c != "hash_key"]),
                  F.struct("updated_at", "fact_id")).alias("p")
-    ).select("hash_key", "p.*")
-    return latest.select(
+    ).select("hash_key", "p.*").select(*cols)
+    return single.unionByName(resolved).select(
         *[F.col(c) for c in cols],
         null_stamp().alias("load_ts"),
         F.lit(None).cast("bigint").alias("origin_id"),

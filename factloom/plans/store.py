@@ -99,10 +99,17 @@ class FactStore:
     def exists(self) -> bool:
         return path_exists(self.spark, self.facts_path)
 
+    @staticmethod
+    def _by_partition(df: DataFrame) -> DataFrame:
+        """Range-partition on (source_ref, hash_key) before a partitioned
+        write: each task writes few partition folders, and a source holding a
+        large share of the rows is split over several tasks."""
+        return df.repartitionByRange("source_ref", "hash_key")
+
     def bootstrap(self, stored: DataFrame) -> None:
         """Publish an initial table (store layout) once."""
-        stored.select(*STORE_COLUMNS).write.mode("errorifexists").partitionBy(
-            "source_ref").parquet(self.facts_path)
+        self._by_partition(stored.select(*STORE_COLUMNS)).write.mode(
+            "errorifexists").partitionBy("source_ref").parquet(self.facts_path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.facts_path).select(
@@ -121,7 +128,8 @@ class FactStore:
                              "left_semi")
         merged = merge_facts(stored, batch, run_ts, ordered_payload)
         staging = f"{self.run_dir(run_id)}/staged"
-        merged.write.mode("overwrite").partitionBy("source_ref").parquet(staging)
+        self._by_partition(merged).write.mode("overwrite").partitionBy(
+            "source_ref").parquet(staging)
         staged = self.spark.read.schema(STORE_SCHEMA).parquet(staging).select(*STORE_COLUMNS)
         (staged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
