@@ -201,7 +201,10 @@ def run_ingest(tables: Tables, store: FactStore, opts: RunOptions,
     rejected = load.where(F.size("reasons") > 0)
     store.write_quarantine(rejected, run_id)
 
-    stored_now = store.read()
+    loaded_refs = load.select("source_ref").distinct()
+    published = store.read()
+    stored_now = published.join(
+        loaded_refs, published["source_ref"].eqNullSafe(loaded_refs["source_ref"]), "left_semi")
     metrics = load_metrics(load, processed.select("source_id", "failed"), stored_now)
     metrics = metrics.join(totals, "source_id", "left").withColumn(
         "total", F.when(F.col("failed"), F.lit(0)).otherwise(

@@ -17,12 +17,17 @@ RECORD_COLUMNS = ("fetch_id", "resource_id", "fetched_at", "src_row", "record")
 def distinct_responses(pages: DataFrame) -> DataFrame:
     """One row per fetch_id, with a ``succeeded`` flag.
 
-    Rows sharing a fetch_id are identical copies, so whole-row ``distinct``
-    removes them; it groups on the row itself (a hash aggregate without
-    buffers), where keeping one row per id would need a sort-based
-    aggregate over the page payloads.
+    Rows sharing a fetch_id are identical copies.  Repeated ids are found
+    with a narrow aggregate on ``fetch_id`` alone; only their rows go
+    through a whole-row ``distinct`` (a hash aggregate without buffers), and
+    all other responses pass through an anti join against the usually small
+    set of repeated ids, so the page payloads are not shuffled to dedupe.
     """
-    return pages.distinct().withColumn(
+    repeated = pages.groupBy("fetch_id").agg(F.count("*").alias("_n")).where(
+        F.col("_n") > 1).select("fetch_id")
+    once = pages.join(repeated, "fetch_id", "left_anti")
+    copies = pages.join(repeated, "fetch_id", "left_semi").distinct()
+    return once.unionByName(copies).withColumn(
         "succeeded",
         F.coalesce(F.col("success"), F.lit(False)) & F.col("result").isNotNull(),
     )
