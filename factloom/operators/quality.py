@@ -190,7 +190,7 @@ def schema_drift_report(recs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the audits, over the input tables
+# Expected-result SQL (DuckDB dialect) for the audits, over the input tables
 # registered as views under their own names.
 
 YEAR_VALIDITY_AUDIT_SQL = """

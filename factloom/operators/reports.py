@@ -322,7 +322,7 @@ def source_freshness_report(specs: DataFrame, facts: DataFrame, run_log: DataFra
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the reports return, over the
+# Expected-result SQL (DuckDB dialect) stating what the reports return, over the
 # input tables registered as views under their own names.  Tests compare
 # the DataFrame jobs with these.  ``lower(strip_accents(rtrim(x)))`` is the
 # comparison key of ``fold_key``.

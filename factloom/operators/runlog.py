@@ -109,7 +109,7 @@ def run_history_summary(run_log: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the stored run log.
+# Expected-result SQL (DuckDB dialect) over the stored run log.
 
 RUN_LOG_PATCH_SQL = """
 WITH ev AS (

@@ -177,7 +177,7 @@ def checkpoint_audit(offsets: DataFrame, pages: DataFrame, specs: DataFrame) ->
     )
 
 
-# Reference SQL (DuckDB dialect) for the page operators, over the input
+# Expected-result SQL (DuckDB dialect) for the page operators, over the input
 # tables registered as views under their own names.
 
 API_PAGE_UNNEST_SQL = """

@@ -1,4 +1,4 @@
-"""Reports and audits against their reference SQL, run by DuckDB over the same tables."""
+"""Reports and audits against their expected-result SQL, run by DuckDB over the same tables."""
 
 import decimal
 import math
@@ -74,7 +74,7 @@ def _rows(df, cols):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_expected_sql(spark, data_dir, name, scale):
     import os
 
     folder = os.path.join(data_dir, scale) if scale != "odd" else os.path.join(
