@@ -161,7 +161,12 @@ def percent_change(old: F.Column, new: F.Column) -> F.Column:
 
 
 def yoy_change(facts: DataFrame) -> DataFrame:
-    """Change of each series' current value from its previous available year."""
+    """Change of each series' current value from its previous available year.
+
+    The series/year aggregate comes first (map-side combine, balanced even
+    if one series were very large); the window then sees at most one row
+    per series and year.
+    """
     current = trend_series(facts)
     by_year = Window.partitionBy(*SERIES).orderBy("tahun")
     return current.select(
