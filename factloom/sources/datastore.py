@@ -129,6 +129,8 @@ def read_range(opts: ScanOptions, part: PageRange):
             if row[7] and row[8] is not None:
                 delivered = row[8]
                 break
+            if not opts.url_template:
+                return
             if attempt < opts.attempts:
                 time.sleep(opts.backoff * 2 ** (attempt - 1))
         if delivered is None:

@@ -35,4 +35,5 @@ def test_paged_scan_without_url_reports_failures(spark):
     pages = read_pages(spark, [{"resource_id": "r", "start_offset": 5}], None,
                        backoff=0, pause=0, attempts=2)
     rows = pages.collect()
-    assert [(r.req_offset, r.attempt, r.success) for r in rows] == [(5, 1, None), (5, 2, None)]
+    assert [(r.req_offset, r.attempt, r.success, r.error) for r in rows] == [
+        (5, 1, None, "no datastore URL configured")]
