@@ -293,12 +293,13 @@ def checkpoint_advance(spark, folder, run_ts=RUN_TS):
 
 def run_log_append(spark, folder, run_id="run-2027-01-01", run_ts=RUN_TS):
     t = _t(spark, folder)
-    facts, failures = _standalone_load(t)
-    metrics = U.load_metrics(facts, failures, t.facts).join(
-        I.source_failures(t).select("source_id", "error"), "source_id", "left")
-    sources = I.source_failures(t).select("source_id", "source_type", "source_ref", "kategori")
-    events = L.run_events(metrics, sources, run_id, run_ts)
     store = FactStore(spark, new_store_root(spark, "run-log"))
+    failures = store.checkpoint(I.source_failures(t), run_id, "failures")
+    facts = N.with_reasons(_all_facts(t))
+    metrics = U.load_metrics(facts, failures.select("source_id", "failed"), t.facts).join(
+        failures.select("source_id", "error"), "source_id", "left")
+    sources = failures.select("source_id", "source_type", "source_ref", "kategori")
+    events = L.run_events(metrics, sources, run_id, run_ts)
     store.append_run_log(events)
     return store.read_run_log().where(F.col("run_id") == run_id)
 
