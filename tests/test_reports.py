@@ -110,3 +110,21 @@ def test_yoy_change_zero_base(spark):
     df = spark.createDataFrame(cases, "o double, n double, want double")
     got = df.select(R.percent_change(df.o, df.n).alias("p"), "want").collect()
     assert all(r.p == r.want for r in got)
+
+
+def test_approx_category_stats_within_bounds(spark, data_dir):
+    import os
+
+    folder = os.path.join(data_dir, "sf0.1")
+    exact = {r.kategori: r for r in jobs.category_stats(spark, folder).collect()}
+    approx = {r.kategori: r for r in jobs.approx_category_stats(spark, folder).collect()}
+    assert set(exact) == set(approx)
+    for k, e in exact.items():
+        a = approx[k]
+        assert (a.total_records, a.min_year, a.max_year) == (e.total_records, e.min_year, e.max_year)
+        for col in ("unique_elements", "data_sources"):
+            want, got = getattr(e, col), getattr(a, col)
+            if want <= 10:
+                assert got == want
+            else:
+                assert abs(got - want) <= 0.05 * want
