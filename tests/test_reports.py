@@ -6,6 +6,7 @@ import math
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from factloom import jobs
 from factloom.operators import quality as Q
@@ -128,3 +129,20 @@ def test_approx_category_stats_within_bounds(spark, data_dir):
                 assert got == want
             else:
                 assert abs(got - want) <= 0.05 * want
+
+
+def test_explorer_filter_and_page(spark):
+    rows = [(1, "kesehatan ", "Jumlah Puskesmas", 2020, "h1"), (2, "KESEHATAN", "Klinik", 2021, "h2"),
+            (3, "pendidikan", "Puskesmas Sekolah", 2020, "h3"), (4, "Kesehatan", "Puskésmas", None, "h4")]
+    df = spark.createDataFrame(rows, "fact_id long, kategori string, elemen string, tahun int, "
+                               "hash_key string").withColumns({
+        "nilai": F.lit(None).cast("decimal(18,4)"), "satuan": F.lit(None).cast("string"),
+        "source_ref": F.lit("r")})
+    hit = {r.fact_id for r in R.explorer_filter(df, ["Kesehatan"], search=" puskésmas ").collect()}
+    assert hit == {1, 4}
+    bounded = {r.fact_id for r in R.explorer_filter(df, year_from=2020, year_to=2020).collect()}
+    assert bounded == {1, 3}
+    assert {r.fact_id for r in R.explorer_filter(df, search="  ").collect()} == {1, 2, 3, 4}
+    page = [(r.position, r.fact_id) for r in R.explorer_page(df, page=2, size=2).collect()]
+    assert page == [(3, 1), (4, 3)]
+    assert R.explorer_page(df, page=3, size=2).count() == 0
