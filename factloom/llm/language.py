@@ -2,8 +2,9 @@
 
 For every language a raw-content dictionary is cut from sample texts.  A
 text is compressed in blocks with each dictionary in turn, and the language
-whose dictionary gives the smallest total is chosen.  Where the best total
-is hardly smaller than the next one, the text is rejected.
+whose dictionary gives the smallest total is chosen.  Only letters count, in
+lower case.  Where the best total is hardly smaller than the next one, the
+text is rejected.
 """
 
 from __future__ import annotations
@@ -21,13 +22,20 @@ UNKNOWN = "und"
 #: Texts sampled per language, and characters taken from each, to fill a dictionary.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 600
-#: Languages with fewer labelled texts than the most frequent ones are left out beyond this many.
+#: The most frequent languages, up to this many, get a dictionary.
 MAX_LANGUAGES = 200
 BLOCK_BYTES = 2_048
 LEVEL = 3
 #: Smallest relative gap between the two best totals that is accepted.
 MIN_MARGIN = 0.002
-_LETTER = re.compile(r"[^\W\d_]")
+#: Texts with fewer bytes of letters say too little to be rejected for a narrow gap.
+MIN_EVIDENCE = 64
+_NO_LETTERS = re.compile(r"[\W\d_]+")
+
+
+def letters(text: str) -> bytes:
+    """The words of ``text`` in lower case, without digits and symbols."""
+    return _NO_LETTERS.sub(" ", text.lower()).strip().encode("utf-8", "replace")
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -53,27 +61,27 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     passages = defaultdict(set)
     for row in drawn:
         passages[row["lang"]].add(row["passage"])
-    return {lang: "\n".join(sorted(found)).encode() for lang, found in sorted(passages.items())}
+    return {lang: b" ".join(map(letters, sorted(found))) for lang, found in sorted(passages.items())}
 
 
 def _choose(text: str | None, packers: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float, bool]:
     """Language, margin and whether it is wide enough."""
-    if not text or not packers or not _LETTER.search(text):
+    data = letters(text or "")
+    if not data or not packers:
         return UNKNOWN, 0.0, False
-    data = text.encode("utf-8", "replace")
     blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
     totals = sorted((sum(len(p.compress(b)) for b in blocks), lang) for lang, p in packers.items())
     (best, lang), (after, _) = totals[0], totals[min(1, len(totals) - 1)]
     margin = (after - best) / after if len(totals) > 1 else 1.0
-    return lang, margin, margin >= MIN_MARGIN
+    return lang, margin, margin >= MIN_MARGIN or len(data) < MIN_EVIDENCE
 
 
 def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """A struct ``lang, score, accepted`` for every whole text.
 
     ``score`` is the relative gap to the next best language.  Null, empty and
-    letterless texts are ``und`` with score 0.  Ties go to the first language
-    by name and are not accepted.
+    letterless texts are ``und`` with score 0 and not accepted.  Ties go to the
+    first language by name and are accepted only in very short texts.
     """
 
     @F.pandas_udf("lang string, score double, accepted boolean")

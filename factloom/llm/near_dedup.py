@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.llm.components import connected
-from factloom.llm.shared import saved
+from factloom.llm.shared import saved, small_side
 
 NGRAM = 4
 #: Percent of the union that two sets must have in common.
@@ -215,10 +215,10 @@ def tree_links(sets: list[np.ndarray], left: list[int], right: list[int]) -> lis
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """Comparison tasks: ``hub, one, other, id, block`` for each text of each pair of blocks."""
-    places = sets.select("id", "size", F.explode("keys").alias("key"))
+    places = sets.select("id", F.explode("keys").alias("key"))
     shared = places.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    members = saved(places.join(shared, "key").groupBy("hub", "id").agg(F.max("size").alias("size")),
-                    "neighbourhoods")
+    members = saved(places.join(shared, "key").select("hub", "id").distinct()
+                    .join(sets.groupBy("id").agg(F.max("size").alias("size")), "id"), "neighbourhoods")
     blocks = members.groupBy("hub").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_ELEMENTS)).alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
@@ -244,7 +244,7 @@ def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
     tasks = saved(_neighbourhoods(first), "comparisons")
 
     id_of = F.col(id_col).cast("bigint")
-    needed = tasks.select("id").distinct()
+    needed = small_side(tasks.select("id").distinct())
     grams = (docs.select(id_of.alias("id"), text_col).join(needed, "id", "left_semi")
              .select("id", _grams(F.col(text_col)).alias("grams")))
 
@@ -256,7 +256,7 @@ def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
         found = tree_links(sets, *sides) if all(sides) else []
         return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
 
-    links = saved(tasks.join(grams.where(F.size("grams") > 0), "id").groupBy("hub", "one", "other")
+    links = saved(grams.join(small_side(tasks), "id").groupBy("hub", "one", "other")
                   .applyInPandas(compare, "a bigint, b bigint").where("a <> b").distinct(), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(
         F.count("*").alias("links"))

@@ -10,19 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factloom.llm.shared import saved, word_array
-
-#: Word lists of at most so many rows are sent to every executor.
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(terms: DataFrame) -> DataFrame:
-    """Mark a one-column word list for broadcast if its row count is small.
-
-    Longer lists are joined by shuffle; the result is the same.
-    """
-    return F.broadcast(terms) if terms.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else terms
-
+from factloom.llm.shared import saved, small_side, word_array
 
 def term_counts(docs: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
     """How often each of ``terms`` (column ``term``) occurs in all texts of ``docs``."""

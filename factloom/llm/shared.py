@@ -12,6 +12,8 @@ from factloom.plans.store import scratch_root
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Everything in ASCII that is neither a digit nor a lower-case letter ends a word.
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Narrow tables of at most so many rows are sent to every executor.
+BROADCAST_ROWS = 1_000_000
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
@@ -27,6 +29,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_side(narrow: DataFrame) -> DataFrame:
+    """Mark a table of a few ids or words for broadcast if its row count is small.
+
+    Longer tables are joined by shuffle; the result is the same.
+    """
+    return F.broadcast(narrow) if narrow.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else narrow
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case; other letters stay as they are."""
     return F.translate(text, UPPER, UPPER.lower())
