@@ -95,4 +95,5 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
         for batch in batches:
             yield pd.DataFrame([_choose(t, packers) for t in batch], columns=["lang", "score", "accepted"])
 
-    return chosen(text)
+    # otherwise a filter on the result would compress every text a second time
+    return chosen.asNondeterministic()(text)
