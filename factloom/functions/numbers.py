@@ -116,10 +116,9 @@ def byte_size_text(n_bytes: Column) -> Column:
     exponent = F.lit(0)
     for i in range(1, 5):
         exponent = F.when(n_bytes >= F.lit(1024**i), F.lit(i)).otherwise(exponent)
-    scaled = F.round(
-        n_bytes.cast("decimal(38,0)") / F.pow(F.lit(1024), exponent).cast("decimal(38,0)"),
-        2,
-    )
+    base = F.pow(F.lit(1024), exponent).cast("decimal(20,0)")
+    hundredths = F.call_function("div", n_bytes.cast("decimal(20,0)") * 200 + base, base * 2)
+    scaled = hundredths.cast("decimal(20,0)") / 100
     unit = F.element_at(F.array(*[F.lit(u) for u in units]), exponent + 1)
     return F.when(n_bytes == 0, F.lit("0 Bytes")).otherwise(
         F.concat(_strip_fraction_zeros(scaled.cast("decimal(38,2)").cast("string")),

@@ -233,7 +233,9 @@ def limit_per_source(spark, folder, n=100, since=None):
 
 
 def reject_bad_rows(spark, folder):
-    facts = N.with_reasons(_all_facts(_t(spark, folder)))
+    store = FactStore(spark, new_store_root(spark, "reject-bad-rows"))
+    facts = store.checkpoint(N.with_reasons(_all_facts(_t(spark, folder))), "check", "facts")
+    store.write_quarantine(facts.where(F.size("reasons") > 0), "check")
     return facts.select(*N.FACT_KEY, "reasons")
 
 
@@ -279,16 +281,11 @@ def fact_upsert(spark, folder, run_ts=RUN_TS):
 
 
 def checkpoint_advance(spark, folder, run_ts=RUN_TS):
-    t = _t(spark, folder)
-    failures = I.source_failures(t)
-    ok_api = failures.where((F.col("source_type") == "api") & ~F.col("failed")).select(
-        F.col("source_ref").alias("resource_id"))
-    advanced = P.delivered_next_row(t.pages).join(ok_api, "resource_id", "left_semi")
-    return U.checkpoint_advance(
-        t.offsets,
-        advanced.select(F.col("resource_id").alias("source_ref"),
-                        F.col("next_row").alias("next_offset")),
-        run_ts)
+    """Load all API sources, then save their offsets; returns the saved offsets."""
+    store = FactStore(spark, new_store_root(spark, "checkpoint-advance"))
+    run = I.run_ingest(_t(spark, folder), store,
+                       I.RunOptions(mode="api", use_offsets=False, fail_fast=False), run_ts)
+    return store.read_offsets(run.run_id)
 
 
 def run_log_append(spark, folder, run_id="run-2027-01-01", run_ts=RUN_TS):

@@ -255,56 +255,31 @@ def since_filter(facts: DataFrame, since: int | None) -> DataFrame:
 LOAD_ORDER = ("load_ts", "origin_id", "src_row", "src_col")
 
 
-# Largest n ranked with a plain window; Spark prunes each partition to n
-# rows per source before the shuffle only up to this size.
-WINDOW_LIMIT_MAX = 1000
-
-
-def _rank_by_window(facts: DataFrame) -> DataFrame:
-    ordered = Window.partitionBy("source_type", "source_ref").orderBy(*LOAD_ORDER)
-    return facts.withColumn("_rank", F.row_number().over(ordered))
-
-
-def _rank_by_ranges(facts: DataFrame) -> DataFrame:
-    """Exact per-source rank that never sends one source to one task.
-
-    Range partitioning on (source, load order) splits a large source over
-    many partitions.  Rows are numbered inside each partition, and each
-    (partition, source) slice adds the row counts of the same source's
-    slices in earlier partitions, taken from a table with one row per
-    slice.
-    """
-    key = ["source_type", "source_ref"]
-    ranged = (facts.repartitionByRange(*key, *LOAD_ORDER)
-              .sortWithinPartitions(*key, *LOAD_ORDER)
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .withColumn("_part", F.spark_partition_id()))
-    slices = ranged.groupBy("_part", *key).agg(
-        F.min("_pos").alias("_first"), F.count("*").alias("_n"))
-    before = Window.partitionBy(*key).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_earlier", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = ranged.join(slices.select("_part", *key, "_first", "_earlier"),
-                         ["_part", *key])
-    return joined.withColumn(
-        "_rank", F.col("_earlier") + F.col("_pos") - F.col("_first") + 1
-    ).drop("_pos", "_part", "_first", "_earlier")
-
-
 def limit_per_source(facts: DataFrame, n: int) -> DataFrame:
     """The first ``n`` facts of each source in load order (0 keeps all).
 
-    Up to ``WINDOW_LIMIT_MAX`` a window with ``row_number() <= n`` is used,
-    which Spark plans with a per-partition group limit before the shuffle;
-    larger limits use the range-partitioned rank, which stays balanced when
-    one source holds a large share of the facts.
+    Facts are counted per source and response or file, and the counts are
+    added up in load order.  That tells where each response begins in its
+    source, so rows are only numbered within their own response, and a
+    source with very many facts is never gathered in one task.
     """
     if n < 0:
         raise ValueError("limit must not be negative")
     if n == 0:
         return facts
-    ranked = _rank_by_window(facts) if n <= WINDOW_LIMIT_MAX else _rank_by_ranges(facts)
-    return ranked.where(F.col("_rank") <= n).drop("_rank")
+    part = ["source_type", "source_ref", "load_ts", "origin_id"]
+    earlier = Window.partitionBy("source_type", "source_ref").orderBy("load_ts", "origin_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    parts = (facts.groupBy(*part).agg(F.count("*").alias("_n"))
+             .withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+             .where(F.col("_earlier") < n)
+             .select(*[F.col(c).alias(f"_{c}") for c in part], "_earlier"))
+    same = F.lit(True)
+    for c in part:
+        same = same & facts[c].eqNullSafe(parts[f"_{c}"])
+    within = Window.partitionBy(*part).orderBy("src_row", "src_col")
+    return (facts.join(parts, same).withColumn("_rank", F.row_number().over(within) + F.col("_earlier"))
+            .where(F.col("_rank") <= n).select(*facts.columns))
 
 
 REJECT_CODES = (

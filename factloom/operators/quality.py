@@ -39,25 +39,24 @@ def year_validity_audit(facts: DataFrame, as_of_year: int = 2026) -> DataFrame:
     ).withColumn("share_invalid", F.col("n_invalid") / F.col("n_facts"))
 
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowComments": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-    "allowUnquotedControlChars": "false",
-    "mode": "PERMISSIVE",
-}
-
-
-def strict_json_value(text: F.Column) -> F.Column:
-    """The text when it is exactly one valid JSON value (surrounding white
-    space allowed), else null.  Wrapping it in an array makes trailing
-    content a parse error."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
-                          _STRICT_JSON)
-    return F.when(F.size(wrapped) == 1, F.trim(text))
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+@F.pandas_udf(T.StringType())
+def strict_json_value(texts: pd.Series) -> pd.Series:
+    """Each text that is exactly one valid JSON value, written anew; else null.
+
+    White space around the value is allowed, anything else is not.
+    """
+    def parsed(text):
+        try:
+            value = json.loads(text, parse_constant=_not_json)
+            return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+        except (ValueError, RecursionError):
+            return None
+
+    return texts.map(parsed, na_action="ignore")
 
 
 def payload_parse(patches: DataFrame) -> DataFrame:

@@ -53,16 +53,20 @@ def category_stats(facts: DataFrame) -> DataFrame:
     ).drop("k_key")
 
 
-def approx_category_stats(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_category_stats(facts: DataFrame, log_entries: int = 14) -> DataFrame:
     """As ``category_stats`` in a single aggregation, distinct counts estimated
-    with HyperLogLog++ sketches that merge map-side."""
+    with theta sketches that merge map-side.  A sketch counts exactly until it
+    holds ``2 ** log_entries`` different values."""
+    def distinct(name):
+        return F.theta_sketch_estimate(F.theta_sketch_agg(fold_key(F.col(name)), log_entries))
+
     return facts.groupBy(fold_key(F.col("kategori")).alias("k_key")).agg(
         F.min("kategori").alias("kategori"),
         F.count("*").alias("total_records"),
-        F.approx_count_distinct(fold_key(F.col("elemen")), rsd).alias("unique_elements"),
+        distinct("elemen").alias("unique_elements"),
         F.min("tahun").alias("min_year"),
         F.max("tahun").alias("max_year"),
-        F.approx_count_distinct(fold_key(F.col("source_ref")), rsd).alias("data_sources"),
+        distinct("source_ref").alias("data_sources"),
     ).drop("k_key")
 
 

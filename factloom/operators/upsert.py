@@ -61,11 +61,6 @@ def classify_changes(deduped: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-# Most repeated fingerprints resolved through a broadcast of their keys;
-# beyond this the whole table goes through the grouped dedup instead.
-BROADCAST_REPEATED_MAX = 1_000_000
-
-
 def _latest_revision(facts: DataFrame, cols: list[str]) -> DataFrame:
     return facts.groupBy("hash_key").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols if c != "hash_key"]),
@@ -76,22 +71,10 @@ def _latest_revision(facts: DataFrame, cols: list[str]) -> DataFrame:
 def stored_from_facts_long(facts: DataFrame) -> DataFrame:
     """A ``facts_long`` table in the store layout, one row per fingerprint.
 
-    Repeated fingerprints are counted first with a narrow aggregate on
-    ``hash_key``.  When there are at most ``BROADCAST_REPEATED_MAX`` of
-    them, their keys are broadcast: only their rows are grouped to keep the
-    latest revision and all other rows pass through without a shuffle.
-    Otherwise the whole table is grouped by fingerprint.
+    The latest revision of a repeated fingerprint stays.
     """
     cols = [c for c in FACT_TABLE_COLUMNS]
-    repeated = facts.groupBy("hash_key").agg(F.count("*").alias("_n")).where(
-        F.col("_n") > 1).select("hash_key")
-    if repeated.count() <= BROADCAST_REPEATED_MAX:
-        keys = F.broadcast(repeated)
-        single = facts.join(keys, "hash_key", "left_anti").select(*cols)
-        resolved = _latest_revision(facts.join(keys, "hash_key", "left_semi"), cols)
-        unique = single.unionByName(resolved)
-    else:
-        unique = _latest_revision(facts, cols)
+    unique = _latest_revision(facts, cols)
     return unique.select(
         *[F.col(c) for c in cols],
         null_stamp().alias("load_ts"),

@@ -42,7 +42,7 @@ from factloom.operators.upsert import (
     load_metrics,
     stored_from_facts_long,
 )
-from factloom.plans.store import FactStore
+from factloom.plans.store import RUN_LOG_SCHEMA, FactStore
 from factloom.sources.files import decode_latest, owned_rows, source_validation
 from factloom.sources.pages import (
     api_page_unnest,
@@ -195,17 +195,16 @@ def run_ingest(tables: Tables, store: FactStore, opts: RunOptions,
     processed = plan.where(F.col("fate") != "skipped")
 
     raw = load_facts(tables, written, opts, decoded)
-    totals = raw.groupBy("source_id").agg(F.count("*").alias("total_before_filters"))
+    if opts.filtered:
+        raw = store.checkpoint(raw, run_id, "facts")
     load = store.checkpoint(filtered_load(raw, opts), run_id, "load")
+    totals = (raw if opts.filtered else load).groupBy("source_id").agg(
+        F.count("*").alias("total_before_filters"))
 
     rejected = load.where(F.size("reasons") > 0)
     store.write_quarantine(rejected, run_id)
 
-    loaded_refs = load.select("source_ref").distinct()
-    published = store.read()
-    stored_now = published.join(
-        loaded_refs, published["source_ref"].eqNullSafe(loaded_refs["source_ref"]), "left_semi")
-    metrics = load_metrics(load, processed.select("source_id", "failed"), stored_now)
+    metrics = load_metrics(load, processed.select("source_id", "failed"), store.read_sources(load))
     metrics = metrics.join(totals, "source_id", "left").withColumn(
         "total", F.when(F.col("failed"), F.lit(0)).otherwise(
             F.coalesce("total_before_filters", F.lit(0))).cast("bigint")
@@ -217,6 +216,10 @@ def run_ingest(tables: Tables, store: FactStore, opts: RunOptions,
 
     sources = plan.select("source_id", "source_type", "source_ref", "kategori")
     store.append_run_log(run_events(metrics, sources, run_id, run_ts))
+    if opts.source is not None and plan.isEmpty():
+        store.append_run_log(spark.createDataFrame(
+            [(run_id, 1, None, opts.source, None, "failed", 0, 0, 0, "no configured source matches",
+              run_ts, None)], RUN_LOG_SCHEMA))
 
     if not opts.filtered:
         api_written = written.where(F.col("source_type") == "api").select(

@@ -119,14 +119,22 @@ class FactStore:
         """The published facts with the public columns only."""
         return self.read().select(*FACT_TABLE_COLUMNS)
 
+    def read_sources(self, batch: DataFrame) -> DataFrame:
+        """Stored facts of the sources in ``batch``; other partitions are not read.
+
+        Plain equality lets Spark prune partitions by the batch's sources; the
+        partition of facts without a source is read if the batch has any.
+        """
+        touched = batch.select("source_ref").distinct()
+        unnamed = touched.where("source_ref is null").select(F.lit(True).alias("_unnamed"))
+        stored = self.read()
+        return stored.join(touched, "source_ref", "left_semi").select(*STORE_COLUMNS).unionByName(
+            stored.where("source_ref is null").join(unnamed, F.lit(True), "left_semi"))
+
     def upsert(self, batch: DataFrame, run_ts: dt.datetime | None, run_id: str,
                ordered_payload: bool = False) -> None:
         """Merge a deduplicated batch and publish the touched partitions."""
-        touched = batch.select("source_ref").distinct()
-        stored = self.read()
-        stored = stored.join(touched, stored["source_ref"].eqNullSafe(touched["source_ref"]),
-                             "left_semi")
-        merged = merge_facts(stored, batch, run_ts, ordered_payload)
+        merged = merge_facts(self.read_sources(batch), batch, run_ts, ordered_payload)
         staging = f"{self.run_dir(run_id)}/staged"
         self._by_partition(merged).write.mode("overwrite").partitionBy(
             "source_ref").parquet(staging)

@@ -17,8 +17,7 @@ Options: ``url_template`` (with ``{resource}``, ``{offset}``, ``{limit}``;
 ``file://`` URLs read saved responses), ``resources`` (JSON list of
 ``{"resource_id": ..., "start_offset": ...}``), ``page_size`` (100),
 ``attempts`` (3), ``backoff`` (1.0 s), ``pause`` (0.1 s), ``timeout``
-(30 s), ``probe_total`` (true), ``pages_per_partition`` (10),
-``max_partitions`` (64).
+(30 s), ``probe_total`` (true), ``pages_per_partition`` (10).
 """
 
 from __future__ import annotations
@@ -157,7 +156,6 @@ class DatastoreReader(DataSourceReader):
         self.resources = json.loads(options.get("resources", "[]"))
         self.probe_total = options.get("probe_total", "true").lower() == "true"
         self.pages_per_partition = int(options.get("pages_per_partition", 10))
-        self.max_partitions = int(options.get("max_partitions", 64))
 
     def _total(self, resource: str) -> int | None:
         status, body, _ = fetch_page(self.opts, resource, 0, 1)
@@ -178,11 +176,6 @@ class DatastoreReader(DataSourceReader):
             bounds = list(range(start, total, span)) or [start]
             for low in bounds:
                 parts.append(PageRange(resource, low, min(low + span, total)))
-        if len(parts) > self.max_partitions:
-            merged: dict[str, list[PageRange]] = {}
-            for p in parts:
-                merged.setdefault(p.resource_id, []).append(p)
-            parts = [PageRange(r, ps[0].start, ps[-1].end) for r, ps in merged.items()]
         return parts
 
     def read(self, partition: PageRange):

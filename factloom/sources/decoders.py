@@ -13,6 +13,7 @@ import io
 import math
 import posixpath
 import re
+import sys
 import zipfile
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -61,6 +62,10 @@ def parse_delimited(data: bytes, delimiter: str | None = ",",
     if len(delim) != 1:
         raise FileDecodeError(f"unsupported delimiter {delimiter!r}")
     text = decode_text(data, encoding)
+    # a carriage return alone ends no record, so it is held back from the reader
+    held = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    text = re.sub(r"\r(?!\n)", held, text)
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=delim,
                         quotechar='"', doublequote=True, strict=False)
     records = []
@@ -68,7 +73,7 @@ def parse_delimited(data: bytes, delimiter: str | None = ",",
         for record in reader:
             if not record:
                 continue
-            records.append([strip_ws(cell) for cell in record])
+            records.append([strip_ws(cell.replace(held, "\r")) for cell in record])
     except csv.Error as exc:
         raise FileDecodeError(f"malformed delimited text: {exc}") from exc
     if not records:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.functions.text import base_name, lower_extension
-from factloom.sources.decoders import FileDecodeError, decode_file
+from factloom.sources.decoders import decode_file
 from factloom.sources.specs import file_owner
 
 DECODED_SCHEMA = (
@@ -36,7 +36,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     None if pd.isna(row.has_header) else bool(row.has_header),
                     row.encoding,
                 )
-            except (FileDecodeError, UnicodeError, ValueError) as exc:
+            except Exception as exc:  # whatever is wrong with one file, the others are read
                 yield pd.DataFrame([{
                     "file_id": row.file_id, "source_id": row.source_id, "kind": "file",
                     "src_row": None, "cells": None, "columns": None, "n_rows": None,

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from factloom.operators import normalize as N
@@ -124,18 +125,17 @@ def test_since_limit_and_reasons(spark):
     assert reasons[0] == []
 
 
-def test_range_rank_equals_window_rank(spark):
-    from pyspark.sql import Window
-
-    rows = [("api", "hot" if i % 3 else f"s{i % 5}", i // 7, i % 7, 0, i % 4)
-            for i in range(3000)]
-    df = spark.createDataFrame(rows, "source_type string, source_ref string, origin_id long, "
-                               "src_row long, src_col int, tahun int").withColumn(
-        "load_ts", F.lit(None).cast("timestamp_ntz")).repartition(7)
-    by_ranges = {(r.source_ref, r.origin_id, r.src_row): r._rank
-                 for r in N._rank_by_ranges(df).collect()}
-    by_window = {(r.source_ref, r.origin_id, r.src_row): r._rank
-                 for r in N._rank_by_window(df).collect()}
-    assert by_ranges == by_window
-    assert N.limit_per_source(df, 1500).count() == sum(min(1500, c) for c in (
-        df.groupBy("source_ref").count().toPandas()["count"]))
+@pytest.mark.parametrize("n", [10, 1_001, 50_000])
+def test_limit_keeps_the_first_facts_of_every_source(spark, n):
+    source = F.when(F.col("id") % 3 > 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 5))
+    facts = spark.range(90_000).repartition(13).select(
+        F.lit("api").alias("source_type"), F.when(F.col("id") % 11 > 0, source).alias("source_ref"),
+        F.lit(None).cast("timestamp_ntz").alias("load_ts"), F.floor(F.col("id") / 700).alias("origin_id"),
+        (F.col("id") % 700).alias("src_row"), F.lit(0).alias("src_col"), "id",
+        F.repeat(F.lit("payload"), 9).alias("raw_json"))
+    by_source = {}
+    for row in facts.select("source_ref", "id").collect():
+        by_source.setdefault(row["source_ref"], []).append(row["id"])
+    expected = {i for ids in by_source.values() for i in sorted(ids)[:n]}
+    found = [row["id"] for row in N.limit_per_source(facts, n).select("id").collect()]
+    assert len(found) == len(expected) and set(found) == expected
