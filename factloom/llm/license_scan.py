@@ -69,6 +69,14 @@ def _find(words: list[str], part: list[str]) -> int:
     return next(i for i in range(len(words)) if words[i:i + len(part)] == part)
 
 
+def _literal_table(spark: SparkSession, names: tuple[str, ...], rows: list[tuple]) -> DataFrame:
+    """A few rows as literals of the plan."""
+    cell = lambda v: F.array(*map(F.lit, v)) if isinstance(v, list) else (
+        F.lit(None).cast("string") if v is None else F.lit(v))
+    return spark.range(1).select(F.inline(F.array(*(
+        F.struct(*(cell(v).alias(n) for n, v in zip(names, row, strict=True))) for row in rows))))
+
+
 def _lookup_tables(spark: SparkSession, counts: dict[str, int]) -> tuple[DataFrame, DataFrame]:
     """Phrases by their rarest word, and the rare words of each notice by position."""
     phrases, votes = [], []
@@ -83,9 +91,8 @@ def _lookup_tables(spark: SparkSession, counts: dict[str, int]) -> tuple[DataFra
         first = {w: i for i, w in reversed([*enumerate(words)])}
         chosen = sorted(first, key=lambda w: (counts[w], first[w]))[:RARE_PER_NOTICE]
         votes += [(w, number, first[w], len(chosen)) for w in chosen]
-    return (spark.createDataFrame(phrases, "term string, offset int, phrase array<string>, label string, "
-                                           "notice int, key_at int"),
-            spark.createDataFrame(votes, "term string, notice int, notice_at int, n_rare int"))
+    return (_literal_table(spark, ("term", "offset", "phrase", "label", "notice", "key_at"), phrases),
+            _literal_table(spark, ("term", "notice", "notice_at", "n_rare"), votes))
 
 
 def license_notices(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
