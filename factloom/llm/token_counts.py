@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RULES = ("first", "largest", "last")
 
 
+@cache
 def load_encoding(path: str):
-    """The tokenizer of a ``.tiktoken`` rank file, and the byte length of each of its tokens."""
+    """The tokenizer of a ``.tiktoken`` rank file, and the byte length of each of its tokens.
+
+    Kept for all tasks of a Python worker.
+    """
     import tiktoken
 
     with open(path, "rb") as ranks:
@@ -73,24 +78,22 @@ def section_tokens(docs: DataFrame, vocabulary: str | None = None, rule: str = "
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-    @F.pandas_udf("array<struct<start:bigint,length:bigint,n_tokens:bigint>>")
-    def sections(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("start array<bigint>, length array<bigint>, n_tokens array<bigint>")
+    def sections(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoding, lengths = load_encoding(path)
 
-        def of(text: str | None) -> list[dict[str, int]]:
+        def of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             if not text:
-                return [{"start": 0, "length": 0, "n_tokens": 0}]
+                return (np.zeros(1, dtype=np.int64),) * 3
             data, ends = text.encode(), np.cumsum(lengths[encoding.encode_to_numpy(text, disallowed_special=())])
             starts = section_starts(data)
-            counts = allocate(ends, starts, len(data), rule)
-            sizes = np.diff(np.append(starts, len(data)))
-            return [{"start": s, "length": n, "n_tokens": c}
-                    for s, n, c in zip(starts.tolist(), sizes.tolist(), counts.tolist(), strict=True)]
+            return starts, np.diff(np.append(starts, len(data))), allocate(ends, starts, len(data), rule)
 
         for batch in batches:
-            yield batch.map(of, na_action=None)
+            yield pd.DataFrame([of(text) for text in batch], columns=["start", "length", "n_tokens"])
 
     found = docs.select(F.col(id_col), sections(text_col).alias("found"))
-    total = F.aggregate("found", F.lit(0).cast("bigint"), lambda acc, s: acc + s["n_tokens"])
-    return (found.select(id_col, total.alias("doc_tokens"), F.posexplode("found").alias("section", "part"))
+    total = F.aggregate("found.n_tokens", F.lit(0).cast("bigint"), lambda acc, n: acc + n)
+    parts = F.arrays_zip("found.start", "found.length", "found.n_tokens")
+    return (found.select(id_col, total.alias("doc_tokens"), F.posexplode(parts).alias("section", "part"))
             .select(id_col, "section", "part.start", "part.length", "part.n_tokens", "doc_tokens"))
