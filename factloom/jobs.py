@@ -23,6 +23,7 @@ from factloom.operators import reports as R
 from factloom.operators import runlog as L
 from factloom.operators import upsert as U
 from factloom.plans import ingest as I
+from factloom.plans import revisions as V
 from factloom.plans.store import FactStore, new_store_root
 from factloom.sources import files as FS
 from factloom.sources import pages as P
@@ -83,6 +84,15 @@ def checkpoint_audit(spark, folder):
     return P.checkpoint_audit(t.offsets, t.pages, t.specs)
 
 
+def offset_repair(spark, folder):
+    """Recompute all saved API offsets and save them in place of the old ones."""
+    t = _t(spark, folder)
+    store = FactStore(spark, new_store_root(spark, "offset-repair"))
+    repaired = store.checkpoint(P.offset_repair(t.offsets, t.pages), "repair", "offsets")
+    store.save_offsets(repaired.drop("checkpoint_id", "old_offset"), "repair")
+    return repaired
+
+
 def csv_scan(spark, folder):
     t = _t(spark, folder)
     return FS.csv_scan(t.files, t.specs)
@@ -288,6 +298,18 @@ def checkpoint_advance(spark, folder, run_ts=RUN_TS):
     return store.read_offsets(run.run_id)
 
 
+def corrections_ingest(spark, folder, run_ts=RUN_TS):
+    """Load the figures of all corrected API records into the fact table."""
+    store = FactStore(spark, new_store_root(spark, "corrections"))
+    return V.load_corrections(_t(spark, folder), store, run_ts, "corrections")
+
+
+def source_reconciliation(spark, folder):
+    """Stored facts that their sources revised or dropped, and facts never stored."""
+    store = FactStore(spark, new_store_root(spark, "reconciliation"))
+    return V.source_reconciliation(_t(spark, folder), store, "reconciliation")
+
+
 def run_log_append(spark, folder, run_id="run-2027-01-01", run_ts=RUN_TS):
     t = _t(spark, folder)
     store = FactStore(spark, new_store_root(spark, "run-log"))
@@ -399,6 +421,10 @@ def yoy_change(spark, folder):
     return R.yoy_change(_t(spark, folder).facts)
 
 
+def cross_source_comparison(spark, folder):
+    return R.cross_source_comparison(_t(spark, folder).facts)
+
+
 def explorer_filter(spark, folder, kategori=None, year_from=None, year_to=None, search=None):
     return R.explorer_filter(_t(spark, folder).facts, kategori, year_from, year_to, search)
 
@@ -488,6 +514,20 @@ def stream_category_stats(spark, folder, files_per_trigger=None):
 
 # -- Live API ------------------------------------------------------------------
 
+def live_ingest_run(spark, folder, store_root, url_template, run_ts=None, **options):
+    """Ingest what is new at the live API into the store at ``store_root``.
+
+    Scheduled runs on one store each continue where the last one ended.
+    ``options`` are those of ``factloom.sources.datastore``.
+    """
+    from factloom.sources.datastore import read_pages
+
+    return I.run_live_ingest(
+        _t(spark, folder), FactStore(spark, store_root),
+        lambda resources: read_pages(spark, resources, url_template, **options),
+        run_ts=run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).facts()
+
+
 DATASTORE_URL_CONF = "spark.factloom.datastore.urlTemplate"
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factloom.functions.fingerprint import fingerprint_of_stored
-from factloom.functions.json import record_map
 from factloom.functions.text import WHITE_SPACE_CLASS, fold_key
 
 # The simple address rule: one '@', no white space, a dot after the '@'
@@ -98,8 +97,10 @@ def latest_records(records: DataFrame) -> DataFrame:
     """Latest delivered copy of each API record, identified by (resource, ``_id``)."""
     keyed = records.withColumn(
         "record_id", F.get_json_object("record", "$._id").try_cast("bigint"))
+    copy = F.struct("fetch_id", "fetched_at", "src_row", "record")
     return keyed.where(F.col("record_id").isNotNull()).groupBy("resource_id", "record_id").agg(
-        F.max_by("record", F.struct("fetched_at", "fetch_id")).alias("record"))
+        F.max_by(copy, F.struct("fetched_at", "fetch_id", "src_row")).alias("copy")
+    ).select("resource_id", "record_id", "copy.*")
 
 
 def payload_merge(records: DataFrame, patches: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def schema_drift_report(recs: DataFrame) -> DataFrame:
                       & (F.col("pattern_groups") >= 1))
     keys = wide.select(
         "resource_id", "fetched_at", "src_row", "year_column_regex",
-        F.explode(F.map_keys(record_map(F.col("record")))).alias("year_key"),
+        F.explode(F.map_keys("m")).alias("year_key"),
     ).where(F.rlike(F.col("year_key"), F.col("year_column_regex")))
     group = F.expr("regexp_extract(year_key, year_column_regex, 1)")
     keys = keys.withColumn("year", F.when(group.rlike(r"^\d+$"), group.try_cast("int")))

@@ -120,10 +120,21 @@ def category_counts(facts: DataFrame) -> DataFrame:
     return groups.select("kategori", "n", F.row_number().over(ranked).alias("rank"))
 
 
+def revision_order(stamp_col: str = "updated_at") -> F.Column:
+    """``(stamp_col, fact_id)`` as one number, which keeps the aggregates that
+    pick the latest revision hash-based (a struct would sort all rows)."""
+    at = F.col(stamp_col)
+    seconds = (F.datediff(at, F.lit("1970-01-01").cast("date")).cast("bigint") * 86_400
+               + F.hour(at) * 3_600 + F.minute(at) * 60)
+    micros = seconds * 1_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("bigint")
+    scale = F.lit("10000000000000000000").cast("decimal(20,0)")
+    return micros.cast("decimal(17,0)") * scale + F.col("fact_id").cast("decimal(19,0)")
+
+
 def trend_series(facts: DataFrame) -> DataFrame:
     """Current value of every series in every known year."""
     return facts.where(F.col("tahun").isNotNull()).groupBy(*SERIES, "tahun").agg(
-        F.max_by("nilai", F.struct("updated_at", "fact_id")).alias("nilai"),
+        F.max_by("nilai", revision_order()).alias("nilai"),
         F.count("*").alias("n_revisions"),
     )
 
@@ -180,6 +191,21 @@ def yoy_change(facts: DataFrame) -> DataFrame:
     ).withColumn("pct_change", percent_change(F.col("prev_nilai"), F.col("nilai")))
 
 
+def cross_source_comparison(facts: DataFrame) -> DataFrame:
+    """Current figures that at least two sources report for one indicator and year.
+
+    ``agree`` tells whether all of them have the same value and unit.
+    """
+    current = trend_series(facts).where(F.col("source_ref").isNotNull()).withColumns(
+        {"k_key": fold_key(F.col("kategori")), "e_key": fold_key(F.col("elemen"))})
+    groups = current.groupBy("tahun", "k_key", "e_key").agg(
+        F.countDistinct("source_ref").alias("n_sources"),
+        (F.countDistinct(F.struct("nilai", "satuan")) == 1).alias("agree"),
+    ).where("n_sources >= 2")
+    return current.join(groups, ["tahun", "k_key", "e_key"]).select(
+        *SERIES, "tahun", "nilai", "n_sources", "agree")
+
+
 def explorer_filter(facts: DataFrame, kategori: Sequence[str] | None = None,
                     year_from: int | None = None, year_to: int | None = None,
                     search: str | None = None) -> DataFrame:
@@ -276,8 +302,8 @@ def revision_history(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("tahun").isNotNull()).groupBy(*SERIES, "tahun").agg(
         F.count("*").alias("n_revisions"),
         F.countDistinct("nilai").alias("n_values"),
-        F.min_by("nilai", F.struct("ingested_at", "fact_id")).alias("first_nilai"),
-        F.max_by("nilai", F.struct("updated_at", "fact_id")).alias("latest_nilai"),
+        F.min_by("nilai", revision_order("ingested_at")).alias("first_nilai"),
+        F.max_by("nilai", revision_order()).alias("latest_nilai"),
         F.min("ingested_at").alias("first_ingested"),
         F.max("updated_at").alias("last_updated"),
     ).where(F.col("n_revisions") >= 2)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.functions.numbers import storage_decimal
@@ -36,14 +36,16 @@ _PAYLOAD = ("kategori", "elemen", "tahun", "nilai", "satuan", "raw_json", "sourc
             "source_ref", "source_id", *LOAD_ORDER)
 
 
-def dedup_by_hash(load: DataFrame) -> DataFrame:
-    """One row per fingerprint; the last fact in load order supplies the payload.
+def dedup_by_hash(load: DataFrame, order: Column | None = None) -> DataFrame:
+    """One row per fingerprint; the last fact in load order, or in ``order``,
+    supplies the payload.
 
     ``max_by`` is a partial aggregate, so copies collapse map-side before the
     shuffle even when one fingerprint holds a large share of the load.
     """
     payload = F.struct(*[F.col(c) for c in _PAYLOAD])
-    order = F.struct(*[F.col(c) for c in LOAD_ORDER])
+    if order is None:
+        order = F.struct(*[F.col(c) for c in LOAD_ORDER])
     return load.groupBy("hash_key").agg(
         F.max_by(payload, order).alias("p"), F.count("*").alias("n_copies")
     ).select("hash_key", "p.*", "n_copies")

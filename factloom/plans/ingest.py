@@ -8,7 +8,8 @@ A run goes through these steps, each a Spark job:
    ``fail_fast`` the first failing source stops the run, sources before it
    are written and it and later ones are not;
 3. normalise the written sources' records into facts (resuming API
-   sources at their saved offsets), apply the year filter and per-source
+   sources at the offsets last saved in the store, or at the given ones in
+   a new store), apply the year filter and per-source
    limit, mark facts that cannot be stored, and write this checked load to
    the run folder, which cuts the lineage for everything that follows
    (landed files are decoded once per run and the decoded rows serve both
@@ -23,11 +24,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factloom.functions.stamps import stamp
 from factloom.operators.normalize import (
     api_facts,
     file_facts,
@@ -48,6 +51,8 @@ from factloom.sources.pages import (
     api_page_unnest,
     checkpoint_resume,
     delivered_next_row,
+    pages_past,
+    saved_offsets,
     fetch_health_report,
 )
 from factloom.sources.specs import source_selection, with_spec_checks
@@ -137,9 +142,10 @@ def load_facts(tables: Tables, written: DataFrame, opts: RunOptions,
     ``decoded`` (``decode_latest`` output) avoids decoding the files again."""
     checked = with_spec_checks(tables.specs).join(
         written.select("source_id"), "source_id", "left_semi")
-    records = api_page_unnest(tables.pages)
     if opts.use_offsets:
-        records = checkpoint_resume(records, tables.offsets)
+        records = checkpoint_resume(api_page_unnest(pages_past(tables.pages, tables.offsets)), tables.offsets)
+    else:
+        records = api_page_unnest(tables.pages)
     from_api = api_facts(records, checked)
     if decoded is None:
         decoded = decode_latest(tables.files, tables.specs)
@@ -189,7 +195,13 @@ def run_ingest(tables: Tables, store: FactStore, opts: RunOptions,
     if not store.exists():
         store.bootstrap(stored_from_facts_long(tables.facts))
 
-    decoded = store.checkpoint(decode_latest(tables.files, tables.specs), run_id, "decoded")
+    own_offsets = store.read_offsets()
+    if own_offsets is not None:
+        tables = tables.replaced(load_offsets=own_offsets)
+
+    selected = source_selection(tables.specs, opts.mode, opts.only, opts.source).select("source_id")
+    decoded = store.checkpoint(
+        decode_latest(tables.files, tables.specs.join(selected, "source_id", "left_semi")), run_id, "decoded")
     plan = store.checkpoint(plan_sources(tables, opts, decoded), run_id, "plan")
     written = plan.where(F.col("fate") == "written")
     processed = plan.where(F.col("fate") != "skipped")
@@ -233,3 +245,27 @@ def run_ingest(tables: Tables, store: FactStore, opts: RunOptions,
             run_ts)
         store.save_offsets(offsets, run_id)
     return RunResult(run_id, store, plan, metrics)
+
+
+def run_live_ingest(tables: Tables, store: FactStore, fetch: Callable[[list[dict]], DataFrame],
+                    opts: RunOptions | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                    run_id: str | None = None) -> RunResult:
+    """Fetch what is new at the API and ingest it into ``store``.
+
+    ``fetch`` gets one ``{"resource_id", "start_offset"}`` per usable API source
+    and returns their responses in the shape of ``api_pages``.  The responses
+    are saved in the run folder.  Ranges of a resource are fetched in
+    parallel, so load order follows the source rows, not the fetch times.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    own_offsets = store.read_offsets()
+    offsets = tables.offsets if own_offsets is None else own_offsets
+    usable = with_spec_checks(tables.specs).where((F.col("source_type") == "api") & F.col("valid"))
+    starts = usable.select("resource_id").distinct().join(saved_offsets(offsets), "resource_id", "left")
+    pages = store.checkpoint(fetch([
+        {"resource_id": r["resource_id"], "start_offset": r["last_offset"] or 0} for r in starts.collect()
+    ]), run_id, "pages")
+    in_order = pages.withColumns({
+        "fetch_id": F.col("req_offset") * 1_000 + F.col("attempt"), "fetched_at": stamp(run_ts)})
+    return run_ingest(tables.replaced(api_pages=in_order), store,
+                      opts or RunOptions("api", fail_fast=False), run_ts, run_id)

@@ -5,15 +5,16 @@ Layout below a store root (any Hadoop-compatible path):
 * ``facts/``      the fact table, Parquet partitioned by ``source_ref``;
 * ``quarantine/`` rejected facts with their reasons, partitioned by run;
 * ``run_log/``    start and end events of every processed source;
-* ``offsets/``    one snapshot of saved API offsets per run;
+* ``offsets/``    numbered snapshots of saved API offsets, one per run;
 * ``runs/<id>/``  per-run working data (the checked load, staged merge).
 
 A load only touches the partitions of its own sources (the fingerprint
 includes ``source_ref``).  Those partitions are merged into a staging
 folder first and then published with dynamic partition overwrite, so the
 previous table stays readable until the new partitions are committed and
-partitions of other sources are never rewritten.  The store assumes one
-writer at a time.
+partitions of other sources are never rewritten.  A complete staging folder
+left by an interrupted publish is published by the next writer.  The store
+assumes one writer at a time.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ OFFSETS_SCHEMA = (
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for working data: the session's checkpoint directory.
 
-    Only when the session names none (local runs and tests) is a local
-    temporary folder created and registered as the checkpoint directory.
+    Only in a local session that names none is a temporary folder created and
+    registered as the checkpoint directory; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -54,6 +55,8 @@ def scratch_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="factloom-")
@@ -77,6 +80,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write was committed."""
+    hpath, fs = _hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return sorted(str(s.getPath().getParent()) for s in fs.globStatus(hpath) or ())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a working folder this process created in the same run."""
     hpath, fs = _hadoop_path(spark, path)
@@ -134,16 +143,32 @@ class FactStore:
     def upsert(self, batch: DataFrame, run_ts: dt.datetime | None, run_id: str,
                ordered_payload: bool = False) -> None:
         """Merge a deduplicated batch and publish the touched partitions."""
+        self.recover()
         merged = merge_facts(self.read_sources(batch), batch, run_ts, ordered_payload)
         staging = f"{self.run_dir(run_id)}/staged"
-        self._by_partition(merged).write.mode("overwrite").partitionBy(
-            "source_ref").parquet(staging)
+        (self._by_partition(merged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")  # replaces the folder and marks it complete
+         .partitionBy("source_ref").parquet(staging))
+        self._publish(staging)
+        remove_own_folder(self.spark, staging)
+
+    def _publish(self, staging: str) -> None:
         staged = self.spark.read.schema(STORE_SCHEMA).parquet(staging).select(*STORE_COLUMNS)
         (staged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_ref")
          .parquet(self.facts_path))
-        remove_own_folder(self.spark, staging)
+
+    def recover(self) -> None:
+        """Publish merges that were staged completely but whose run stopped then.
+
+        Their folders stay and are marked as published.
+        """
+        for staging in finished_folders(self.spark, f"{self.run_dir('*')}/staged"):
+            marker, fs = _hadoop_path(self.spark, f"{staging}/_PUBLISHED")
+            if not fs.exists(marker):
+                self._publish(staging)
+                fs.create(marker).close()
 
     def write_quarantine(self, rejected: DataFrame, run_id: str) -> None:
         (rejected.withColumn("run_id", F.lit(run_id))
@@ -156,11 +181,20 @@ class FactStore:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{self.root}/run_log")
 
     def save_offsets(self, offsets: DataFrame, run_id: str) -> None:
-        offsets.write.mode("overwrite").parquet(f"{self.root}/offsets/run_id={run_id}")
-
-    def read_offsets(self, run_id: str) -> DataFrame:
-        return self.spark.read.schema(OFFSETS_SCHEMA).parquet(
-            f"{self.root}/offsets/run_id={run_id}")
+        """Save all offsets as the newest snapshot."""
+        number = max(self._snapshots(), default=0) + 1
+        offsets.write.mode("overwrite").parquet(f"{self.root}/offsets/snapshot={number}/run_id={run_id}")
+
+    def _snapshots(self, run_id: str = "*") -> dict[int, str]:
+        found = finished_folders(self.spark, f"{self.root}/offsets/snapshot=*/run_id={run_id}")
+        return {int(path.rsplit("/", 2)[1].removeprefix("snapshot=")): path for path in found}
+
+    def read_offsets(self, run_id: str = "*") -> DataFrame | None:
+        """The newest saved offsets, of one run or of any; None if there are none."""
+        snapshots = self._snapshots(run_id)
+        if not snapshots:
+            return None
+        return self.spark.read.schema(OFFSETS_SCHEMA).parquet(snapshots[max(snapshots)])
 
     def checkpoint(self, df: DataFrame, run_id: str, name: str) -> DataFrame:
         """Write working data to the run folder and read it back, cutting lineage."""

@@ -74,7 +74,10 @@ class ScanOptions:
     timeout: float = 30.0
 
     def url(self, resource: str, offset: int, limit: int) -> str:
-        return self.url_template.format(resource=resource, offset=offset, limit=limit)
+        """The request for one page, with rows in a fixed order, so that pages
+        read at different times neither skip nor repeat rows."""
+        url = self.url_template.format(resource=resource, offset=offset, limit=limit)
+        return url if "?" not in url or "sort=" in url else f"{url}&sort=_id"
 
 
 def _fetch_id(resource: str, offset: int, attempt: int, stamp: dt.datetime) -> int:
@@ -173,8 +176,9 @@ class DatastoreReader(DataSourceReader):
             if total is None:
                 parts.append(PageRange(resource, start, None))
                 continue
-            bounds = list(range(start, total, span)) or [start]
-            for low in bounds:
+            if start >= total:  # one request tells that nothing new is there
+                parts.append(PageRange(resource, start, None))
+            for low in range(start, total, span):
                 parts.append(PageRange(resource, low, min(low + span, total)))
         return parts
 

@@ -28,6 +28,28 @@ def distinct_responses(pages: DataFrame) -> DataFrame:
     )
 
 
+def response_outcomes(pages: DataFrame) -> DataFrame:
+    """One row per fetch_id with the outcome and extent of a response.
+
+    The records are only counted, so no payload is shuffled.
+    """
+    return pages.select(
+        "fetch_id", "resource_id", "req_offset", "req_limit", "attempt", "fetched_at", "error",
+        (F.coalesce(F.col("success"), F.lit(False)) & F.col("result").isNotNull()).alias("succeeded"),
+        F.col("result.offset").alias("first_row"),
+        F.coalesce(F.size("result.records"), F.lit(0)).alias("n_records"),
+        F.col("result.limit").alias("page_limit"),
+        F.col("result.total").alias("total"),
+    ).distinct()
+
+
+def delivered_rows(outcomes: DataFrame) -> DataFrame:
+    """``resource_id, src_row, fetched_at`` of every row that a response delivered."""
+    last = F.col("first_row") + F.col("n_records") - 1
+    return outcomes.where(F.col("succeeded") & (F.col("n_records") > 0)).select(
+        "resource_id", F.explode(F.sequence("first_row", last)).alias("src_row"), "fetched_at")
+
+
 def api_page_unnest(pages: DataFrame) -> DataFrame:
     """One row per delivered record with its source position.
 
@@ -53,7 +75,7 @@ def api_page_unnest(pages: DataFrame) -> DataFrame:
 
 def failed_responses(pages: DataFrame) -> DataFrame:
     """Per resource: responses without records, with their last error."""
-    failed = distinct_responses(pages).where(~F.col("succeeded"))
+    failed = response_outcomes(pages).where(~F.col("succeeded"))
     return failed.groupBy("resource_id").agg(
         F.count("*").alias("n_failed"),
         F.countDistinct("req_offset").alias("n_offsets"),
@@ -64,7 +86,7 @@ def failed_responses(pages: DataFrame) -> DataFrame:
 
 def fetch_health_report(pages: DataFrame) -> DataFrame:
     """Per resource: responses, failures, lost pages, page caps, missing rows."""
-    responses = distinct_responses(pages)
+    responses = response_outcomes(pages)
     per_offset = responses.groupBy("resource_id", "req_offset").agg(
         F.max(F.col("succeeded").cast("int")).alias("offset_ok")
     )
@@ -75,29 +97,16 @@ def fetch_health_report(pages: DataFrame) -> DataFrame:
         F.count("*").alias("n_responses"),
         F.count_if(~F.col("succeeded")).alias("n_failed"),
         F.coalesce(
-            F.max(F.col("succeeded") & (F.col("result.limit") < F.col("req_limit"))),
+            F.max(F.col("succeeded") & (F.col("page_limit") < F.col("req_limit"))),
             F.lit(False),
         ).alias("capped"),
-        F.max(F.when(F.col("succeeded"), F.col("result.total"))).alias("total"),
-    )
-    delivered_rows = (
-        responses.where("succeeded")
-        .where(F.size("result.records") > 0)
-        .select(
-            "resource_id",
-            F.explode(
-                F.sequence(
-                    F.col("result.offset"),
-                    F.col("result.offset") + F.size("result.records") - 1,
-                )
-            ).alias("src_row"),
-        )
-        .groupBy("resource_id")
-        .agg(F.countDistinct("src_row").alias("rows_delivered"))
+        F.max(F.when(F.col("succeeded"), F.col("total"))).alias("total"),
     )
+    delivered = delivered_rows(responses).groupBy("resource_id").agg(
+        F.countDistinct("src_row").alias("rows_delivered"))
     return (
         summary.join(lost, "resource_id", "left")
-        .join(delivered_rows, "resource_id", "left")
+        .join(delivered, "resource_id", "left")
         .select(
             "resource_id",
             "n_responses",
@@ -132,18 +141,58 @@ def checkpoint_resume(records: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
+def pages_past(pages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Responses with rows at or past their resource's saved offset.
+
+    Responses wholly before it are dropped before any record is unpacked.
+    """
+    end = F.col("result.offset") + F.size("result.records")
+    return (
+        pages.join(saved_offsets(offsets), "resource_id", "left")
+        .where(end > F.coalesce("last_offset", F.lit(0)))
+        .select(*pages.columns)
+    )
+
+
 def delivered_next_row(pages: DataFrame) -> DataFrame:
     """Per resource: greatest delivered src_row plus one."""
-    responses = distinct_responses(pages).where("succeeded").where(
-        F.size("result.records") > 0
-    )
+    responses = pages.where(F.col("success") & (F.size("result.records") > 0))
     return responses.groupBy("resource_id").agg(
-        (F.max(F.col("result.offset") + F.size("result.records") - 1) + 1)
+        F.max(F.col("result.offset") + F.size("result.records"))
         .cast("bigint")
         .alias("next_row")
     )
 
 
+def offset_repair(offsets: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every saved API offset recomputed from the rows delivered when it was saved.
+
+    The new offset is the first source row that no response had delivered by
+    ``last_processed_at``, so a load resuming there skips nothing.  It is 0
+    without that time or without delivered rows.  Offsets of other source
+    types stay.
+    """
+    rows = delivered_rows(response_outcomes(pages)).groupBy("resource_id", "src_row").agg(
+        F.min("fetched_at").alias("delivered_at"))
+    following = rows.select("resource_id", (F.col("src_row") + 1).alias("src_row")).unionByName(
+        rows.select("resource_id", F.lit(0).cast("bigint").alias("src_row")).distinct())
+    never = following.join(rows, ["resource_id", "src_row"], "left_anti").groupBy("resource_id").agg(
+        F.min("src_row").alias("never"))
+    api = offsets.where((F.col("source_type") == "api") & F.col("last_processed_at").isNotNull()).select(
+        "checkpoint_id", F.col("source_ref").alias("resource_id"), "last_processed_at")
+    later = rows.join(api, "resource_id").where(F.col("delivered_at") > F.col("last_processed_at")).groupBy(
+        "checkpoint_id").agg(F.min("src_row").alias("later"))
+    found = api.join(never, "resource_id", "left").join(later, "checkpoint_id", "left").select(
+        "checkpoint_id", F.least("never", "later").alias("repaired"))
+    old = F.col("last_offset").cast("bigint")
+    return offsets.join(found, "checkpoint_id", "left").select(
+        "checkpoint_id", "source_type", "source_ref", old.alias("old_offset"),
+        F.when(F.col("source_type") == "api", F.coalesce("repaired", F.lit(0))).otherwise(old)
+        .cast("bigint").alias("last_offset"),
+        "last_processed_at",
+    )
+
+
 def checkpoint_audit(offsets: DataFrame, pages: DataFrame, specs: DataFrame) -> DataFrame:
     """Every saved offset against the rows its resource delivered."""
     api_refs = (

@@ -38,6 +38,10 @@ class Tables:
             self._cache[name] = self.spark.read.parquet(self.path(name))
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """These tables with some of them, given by name, replaced."""
+        return Tables(self.spark, self.folder, self._cache | tables)
+
     @property
     def specs(self) -> DataFrame:
         return self.read("source_specs")
