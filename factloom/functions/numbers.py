@@ -58,6 +58,16 @@ def value_stripped(text: Column) -> Column:
     )
 
 
+def has_decimal_comma(text: Column) -> Column:
+    """Whether the only comma has one or two digits after it and no digit or dot later."""
+    return F.coalesce(text.rlike(r"^[^,]*,[0-9]{1,2}[^0-9.,]*\z"), F.lit(False))
+
+
+def with_decimal_point(text: Column) -> Column:
+    """``1.234,56`` as ``1234.56``: dots are removed and the comma becomes one."""
+    return F.translate(text, ",.", ".")
+
+
 def _strip_fraction_zeros(text: Column) -> Column:
     no_zeros = F.regexp_replace(text, r"(\.\d*?)0+$", "$1")
     return F.regexp_replace(no_zeros, r"\.$", "")

@@ -24,6 +24,7 @@ from factloom.operators import runlog as L
 from factloom.operators import upsert as U
 from factloom.plans import ingest as I
 from factloom.plans import revisions as V
+from factloom.plans.salvage import salvage_files
 from factloom.plans.store import FactStore, new_store_root
 from factloom.sources import files as FS
 from factloom.sources import pages as P
@@ -356,6 +357,21 @@ def full_refresh_ingest(spark, folder, run_ts=RUN_TS):
     return _run(spark, folder, "full-refresh", opts, run_ts)
 
 
+def decimal_comma_ingest(spark, folder, run_ts=RUN_TS, comma_sources=None):
+    """Reload all sources, reading ``12,5`` as 12.5 in ``comma_sources`` (source ids; default all)."""
+    t = _t(spark, folder)
+    chosen = F.lit(True) if comma_sources is None else F.col("source_id").isin(list(comma_sources))
+    store = FactStore(spark, new_store_root(spark, "decimal-comma"))
+    return I.run_ingest(t.replaced(source_specs=t.specs.withColumn(N.DECIMAL_COMMA, chosen)), store,
+                        I.RunOptions("all", use_offsets=False, fail_fast=False), run_ts).facts()
+
+
+def file_salvage_ingest(spark, folder, run_ts=RUN_TS):
+    """Load the complete rows of delimited files that are refused for incomplete ones."""
+    store = FactStore(spark, new_store_root(spark, "file-salvage"))
+    return salvage_files(_t(spark, folder), store, run_ts, "salvage")
+
+
 def first_api_source(t: Tables) -> str | None:
     """Resource id of the API spec with the lowest source_id."""
     row = (t.specs.where((F.col("source_type") == "api") & F.col("resource_id").isNotNull())

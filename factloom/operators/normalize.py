@@ -10,11 +10,17 @@ produce facts with the same columns:
 
 Besides the public columns every fact carries ``source_id`` (the spec) and
 ``load_ts`` (when the record was delivered), which define load order.
+
+Commas in values separate thousands.  A spec whose optional column
+``decimal_comma`` is true also has values like ``12,5``; ``misread_key`` is the
+fingerprint that such a fact gets when the comma is dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.functions.fingerprint import fingerprint_of_double
@@ -29,9 +35,11 @@ from factloom.functions.json import (
     value_text,
 )
 from factloom.functions.numbers import (
+    has_decimal_comma,
     rounded_out_of_range,
     value_prefix,
     value_stripped,
+    with_decimal_point,
     year_prefix,
     year_stripped,
 )
@@ -43,6 +51,21 @@ FACT_COLUMNS = (
 )
 FACT_KEY = ("source_type", "origin_id", "src_row", "src_col")
 INTERNAL_COLUMNS = ("source_id", "load_ts")
+DECIMAL_COMMA = "decimal_comma"
+
+
+def _options(specs: DataFrame) -> list[str]:
+    """The optional spec columns that ``specs`` has."""
+    return [c for c in specs.columns if c == DECIMAL_COMMA]
+
+
+def _value(rows: DataFrame, text: Column, rule: Callable[[Column], Column]) -> list[Column]:
+    """``nilai`` as ``rule`` reads it, after decimal commas where the spec has them."""
+    if DECIMAL_COMMA not in rows.columns:
+        return [rule(text).alias("nilai")]
+    comma = F.coalesce(DECIMAL_COMMA, F.lit(False)) & has_decimal_comma(text)
+    return [rule(F.when(comma, with_decimal_point(text)).otherwise(text)).alias("nilai"),
+            comma.alias("_comma"), rule(text).alias("_misread")]
 
 
 def api_records_with_specs(records: DataFrame, checked_specs: DataFrame) -> DataFrame:
@@ -50,7 +73,7 @@ def api_records_with_specs(records: DataFrame, checked_specs: DataFrame) -> Data
     api_specs = checked_specs.where(F.col("source_type") == "api").select(
         "source_id", "resource_id", "kategori", "layout", "pattern_ok", "pattern_groups",
         "elemen_field", "tahun_field", "nilai_field", "satuan_field", "unit_field",
-        "year_column_regex", "valid",
+        "year_column_regex", "valid", *_options(checked_specs),
     )
     return bind(records.join(api_specs, "resource_id"), {"m": record_map(F.col("record"))})
 
@@ -89,8 +112,10 @@ def drop_blank_indicator(records: DataFrame, checked_specs: DataFrame) -> DataFr
 
 
 def _finish(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("hash_key", fingerprint_of_double()).select(
-        *INTERNAL_COLUMNS, *FACT_COLUMNS
+    misread = F.when(F.col("_comma"), fingerprint_of_double(nilai="_misread")) if (
+        "_comma" in facts.columns) else F.lit(None).cast("string")
+    return facts.withColumns({"hash_key": fingerprint_of_double(), "misread_key": misread}).select(
+        *INTERNAL_COLUMNS, *FACT_COLUMNS, "misread_key"
     )
 
 
@@ -110,7 +135,7 @@ def long_api_facts(recs: DataFrame) -> DataFrame:
         "kategori",
         "elemen",
         year_prefix(value_text(F.col("_t"))).alias("tahun"),
-        value_prefix(cell_string(F.col("_n"))).alias("nilai"),
+        *_value(recs, cell_string(F.col("_n")), value_prefix),
         clean_text(value_text(F.col("_s"))).alias("satuan"),
         F.col("record").alias("raw_json"),
         F.col("resource_id").alias("source_ref"),
@@ -172,7 +197,7 @@ def wide_api_facts(recs: DataFrame) -> DataFrame:
         "kategori",
         "elemen",
         "tahun",
-        value_prefix(cell_string(F.col("cell"))).alias("nilai"),
+        *_value(cells, cell_string(F.col("cell")), value_prefix),
         "satuan",
         provenance_json().alias("raw_json"),
         F.col("resource_id").alias("source_ref"),
@@ -219,7 +244,8 @@ def file_facts(rows: DataFrame, specs: DataFrame) -> DataFrame:
     Mapped fields name columns literally, so a header like ``No.`` works.
     """
     file_specs = specs.where(F.col("source_type") == "csv").select(
-        "source_id", "kategori", "elemen_field", "tahun_field", "nilai_field", "satuan_field"
+        "source_id", "kategori", "elemen_field", "tahun_field", "nilai_field", "satuan_field",
+        *_options(specs),
     )
     joined = rows.join(file_specs, "source_id")
 
@@ -236,7 +262,7 @@ def file_facts(rows: DataFrame, specs: DataFrame) -> DataFrame:
         "kategori",
         clean_text(cell("elemen_field")).alias("elemen"),
         year_stripped(clean_text(cell("tahun_field"))).alias("tahun"),
-        value_stripped(clean_text(cell("nilai_field"))).alias("nilai"),
+        *_value(joined, clean_text(cell("nilai_field")), value_stripped),
         clean_text(cell("satuan_field")).alias("satuan"),
         F.to_json("cells").alias("raw_json"),
         "source_ref",

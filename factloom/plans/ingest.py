@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from factloom.functions.stamps import stamp
 from factloom.operators.normalize import (
+    DECIMAL_COMMA,
     api_facts,
     file_facts,
     limit_per_source,
@@ -224,7 +225,13 @@ def run_ingest(tables: Tables, store: FactStore, opts: RunOptions,
     metrics = store.checkpoint(metrics, run_id, "metrics")
 
     good = dedup_by_hash(load.where(F.size("reasons") == 0))
-    store.upsert(good, run_ts, run_id)
+    withdrawn = None
+    if DECIMAL_COMMA in tables.specs.columns:
+        # earlier loads may have stored 125 for 12,5
+        withdrawn = (load.where("misread_key is not null")
+                     .select("source_ref", F.col("misread_key").alias("hash_key")).distinct()
+                     .join(load.where(F.size("reasons") == 0).select("hash_key"), "hash_key", "left_anti"))
+    store.upsert(good, run_ts, run_id, withdrawn=withdrawn)
 
     sources = plan.select("source_id", "source_type", "source_ref", "kategori")
     store.append_run_log(run_events(metrics, sources, run_id, run_ts))

@@ -4,6 +4,7 @@ Layout below a store root (any Hadoop-compatible path):
 
 * ``facts/``      the fact table, Parquet partitioned by ``source_ref``;
 * ``quarantine/`` rejected facts with their reasons, partitioned by run;
+* ``incomplete_records/`` file records that lack cells, partitioned by run;
 * ``run_log/``    start and end events of every processed source;
 * ``offsets/``    numbered snapshots of saved API offsets, one per run;
 * ``runs/<id>/``  per-run working data (the checked load, staged merge).
@@ -141,10 +142,20 @@ class FactStore:
             stored.where("source_ref is null").join(unnamed, F.lit(True), "left_semi"))
 
     def upsert(self, batch: DataFrame, run_ts: dt.datetime | None, run_id: str,
-               ordered_payload: bool = False) -> None:
-        """Merge a deduplicated batch and publish the touched partitions."""
+               ordered_payload: bool = False, withdrawn: DataFrame | None = None) -> None:
+        """Merge a deduplicated batch and publish the touched partitions.
+
+        Stored facts listed in ``withdrawn`` (``source_ref, hash_key``) are
+        removed.  A source must keep at least one fact, as a partition left
+        without rows is not replaced.
+        """
         self.recover()
-        merged = merge_facts(self.read_sources(batch), batch, run_ts, ordered_payload)
+        if withdrawn is None:
+            stored = self.read_sources(batch)
+        else:
+            touched = batch.select("source_ref").union(withdrawn.select("source_ref"))
+            stored = self.read_sources(touched).join(withdrawn.select("hash_key"), "hash_key", "left_anti")
+        merged = merge_facts(stored, batch, run_ts, ordered_payload)
         staging = f"{self.run_dir(run_id)}/staged"
         (self._by_partition(merged).write.mode("overwrite")
          .option("partitionOverwriteMode", "static")  # replaces the folder and marks it complete
@@ -170,9 +181,9 @@ class FactStore:
                 self._publish(staging)
                 fs.create(marker).close()
 
-    def write_quarantine(self, rejected: DataFrame, run_id: str) -> None:
+    def write_quarantine(self, rejected: DataFrame, run_id: str, name: str = "quarantine") -> None:
         (rejected.withColumn("run_id", F.lit(run_id))
-         .write.mode("append").partitionBy("run_id").parquet(f"{self.root}/quarantine"))
+         .write.mode("append").partitionBy("run_id").parquet(f"{self.root}/{name}"))
 
     def append_run_log(self, events: DataFrame) -> None:
         events.write.mode("append").parquet(f"{self.root}/run_log")

@@ -15,6 +15,7 @@ import posixpath
 import re
 import sys
 import zipfile
+from collections import Counter
 from decimal import Decimal
 from xml.etree import ElementTree
 
@@ -48,15 +49,12 @@ def decode_text(data: bytes, encoding: str | None) -> str:
     return text
 
 
-def parse_delimited(data: bytes, delimiter: str | None = ",",
-                    has_header: bool | None = True,
-                    encoding: str | None = "utf8") -> tuple[list[str], list[list[str]]]:
-    """Split delimited text into a header and data records.
+def split_records(data: bytes, delimiter: str | None, encoding: str | None) -> list[list[str]]:
+    """All records of delimited text, the header included.
 
     Records end at LF or CRLF; ``"`` quotes cells and ``""`` is a quote
     inside; quoted cells may hold delimiters and line breaks.  Empty lines
-    are skipped and every cell is trimmed.  A record whose cell count
-    differs from the header's makes the whole file unreadable.
+    are skipped and every cell is trimmed.
     """
     delim = "," if delimiter is None or delimiter == "" else delimiter
     if len(delim) != 1:
@@ -76,6 +74,35 @@ def parse_delimited(data: bytes, delimiter: str | None = ",",
             records.append([strip_ws(cell.replace(held, "\r")) for cell in record])
     except csv.Error as exc:
         raise FileDecodeError(f"malformed delimited text: {exc}") from exc
+    return records
+
+
+def parse_uneven(data: bytes, delimiter: str | None = ",", has_header: bool | None = True,
+                 encoding: str | None = "utf8") -> tuple[list[str], list[list[str]]]:
+    """Header and data records of a text whose records differ in cell count.
+
+    Without a header, columns are numbered up to the most frequent cell count
+    (the greater one of a tie).  Text that ``parse_delimited`` accepts gives
+    no records.
+    """
+    records = split_records(data, delimiter, encoding)
+    widths = Counter(map(len, records))
+    if len(widths) < 2:
+        return [], []
+    if has_header is None or has_header:
+        return records[0], records[1:]
+    return [str(i) for i in range(max(widths, key=lambda n: (widths[n], n)))], records
+
+
+def parse_delimited(data: bytes, delimiter: str | None = ",",
+                    has_header: bool | None = True,
+                    encoding: str | None = "utf8") -> tuple[list[str], list[list[str]]]:
+    """Split delimited text into a header and data records.
+
+    A record whose cell count differs from the header's makes the whole file
+    unreadable.
+    """
+    records = split_records(data, delimiter, encoding)
     if not records:
         return [], []
     if has_header is None or has_header:

@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.functions.text import base_name, lower_extension
-from factloom.sources.decoders import decode_file
+from factloom.sources.decoders import decode_file, parse_uneven
 from factloom.sources.specs import file_owner
 
 DECODED_SCHEMA = (
@@ -62,6 +62,27 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 })
 
 
+def _uneven_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            try:
+                header, body = parse_uneven(
+                    bytes(row.content), row.delimiter,
+                    None if pd.isna(row.has_header) else bool(row.has_header), row.encoding)
+            except Exception:  # unreadable for another reason, which file_failures reports
+                continue
+            for start in range(0, len(body), _ROWS_PER_BATCH):
+                chunk = body[start:start + _ROWS_PER_BATCH]
+                whole = [len(record) == len(header) for record in chunk]
+                yield pd.DataFrame({
+                    "file_id": row.file_id,
+                    "source_id": row.source_id,
+                    "src_row": range(start + 1, start + 1 + len(chunk)),
+                    "cells": [dict(zip(header, r)) if ok else None for r, ok in zip(chunk, whole)],
+                    "record": [None if ok else r for r, ok in zip(chunk, whole)],
+                })
+
+
 def file_spec_pairs(files: DataFrame, specs: DataFrame, owners_only: bool = True) -> DataFrame:
     """Landed file versions paired with the file specs of the same base name."""
     file_specs = specs.where(F.col("source_type") == "csv").select(
@@ -172,6 +193,28 @@ def owned_rows(decoded: DataFrame, files: DataFrame, specs: DataFrame) -> DataFr
     )
 
 
+def uneven_rows(files: DataFrame, specs: DataFrame, usable: DataFrame) -> DataFrame:
+    """Data records of the latest ``.csv`` files that are refused because their
+    records differ in cell count, for the specs in ``usable``.
+
+    Complete records have ``cells``; the others have ``record``, the cells as
+    they stand.
+    """
+    pairs = file_spec_pairs(latest_versions(files), specs).where(F.col("extension") == ".csv").join(
+        usable.select("source_id"), "source_id", "left_semi")
+    records = pairs.select(
+        "file_id", "source_id", "content", "delimiter", "has_header", "encoding",
+    ).mapInPandas(_uneven_batches, "file_id bigint, source_id bigint, src_row bigint, "
+                                   "cells map<string,string>, record array<string>")
+    return _with_file_meta(records, files)
+
+
+def missing_fields(columns: Column) -> Column:
+    """The mapped fields of a file spec that are not among ``columns``."""
+    fields = F.array("elemen_field", "tahun_field", "nilai_field", "satuan_field")
+    return F.filter(fields, lambda f: f.isNotNull() & (f != "") & ~F.array_contains(columns, f))
+
+
 def source_validation(files: DataFrame, specs: DataFrame,
                       decoded: DataFrame | None = None) -> DataFrame:
     """Per file spec: is its latest file there, readable, non-empty and does it
@@ -188,14 +231,7 @@ def source_validation(files: DataFrame, specs: DataFrame,
     joined = file_specs.join(status, "source_id", "left")
     found = F.col("file_id").isNotNull()
     readable = found & F.col("error").isNull()
-    fields = F.array(
-        F.col("elemen_field"), F.col("tahun_field"), F.col("nilai_field"),
-        F.col("satuan_field"),
-    )
-    missing = F.filter(
-        fields,
-        lambda f: f.isNotNull() & (f != "") & ~F.array_contains(F.col("columns"), f),
-    )
+    missing = missing_fields(F.col("columns"))
     return joined.select(
         "source_id",
         found.alias("file_found"),
