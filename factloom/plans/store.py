@@ -39,6 +39,8 @@ RUN_LOG_SCHEMA = (
     "status string, total_records bigint, new_records bigint, updated_records bigint, "
     "error_message string, started_at timestamp_ntz, completed_at timestamp_ntz"
 )
+#: ``src_col`` of marker rows; facts have none or one from 0 on.
+_MARK = -1
 OFFSETS_SCHEMA = (
     "source_type string, source_ref string, last_offset bigint, last_processed_at timestamp_ntz"
 )
@@ -123,39 +125,41 @@ class FactStore:
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.facts_path).select(
-            *STORE_COLUMNS)
+            *STORE_COLUMNS).where(f"src_col is null or src_col <> {_MARK}")
 
     def fact_table(self) -> DataFrame:
         """The published facts with the public columns only."""
         return self.read().select(*FACT_TABLE_COLUMNS)
 
     def read_sources(self, batch: DataFrame) -> DataFrame:
-        """Stored facts of the sources in ``batch``; other partitions are not read.
+        """Stored facts that ``batch`` may repeat; other partitions are not read.
 
-        Plain equality lets Spark prune partitions by the batch's sources; the
-        partition of facts without a source is read if the batch has any.
+        Plain equality lets Spark prune partitions by the batch's sources.  Any
+        source may state a fact that was stored without its source, so those
+        are always included.
         """
-        touched = batch.select("source_ref").distinct()
-        unnamed = touched.where("source_ref is null").select(F.lit(True).alias("_unnamed"))
         stored = self.read()
-        return stored.join(touched, "source_ref", "left_semi").select(*STORE_COLUMNS).unionByName(
-            stored.where("source_ref is null").join(unnamed, F.lit(True), "left_semi"))
+        return stored.join(batch.select("source_ref").distinct(), "source_ref", "left_semi").select(
+            *STORE_COLUMNS).unionByName(stored.where("source_ref is null"))
 
     def upsert(self, batch: DataFrame, run_ts: dt.datetime | None, run_id: str,
                ordered_payload: bool = False, withdrawn: DataFrame | None = None) -> None:
         """Merge a deduplicated batch and publish the touched partitions.
 
         Stored facts listed in ``withdrawn`` (``source_ref, hash_key``) are
-        removed.  A source must keep at least one fact, as a partition left
-        without rows is not replaced.
+        removed.  Partitions without rows would not be replaced, so every
+        touched one gets a marker row, which ``read`` leaves out.
         """
         self.recover()
-        if withdrawn is None:
-            stored = self.read_sources(batch)
-        else:
-            touched = batch.select("source_ref").union(withdrawn.select("source_ref"))
-            stored = self.read_sources(touched).join(withdrawn.select("hash_key"), "hash_key", "left_anti")
-        merged = merge_facts(stored, batch, run_ts, ordered_payload)
+        touched = batch.select("source_ref")
+        if withdrawn is not None:
+            touched = touched.union(withdrawn.select("source_ref"))
+        stored = self.read_sources(touched)
+        if withdrawn is not None:
+            stored = stored.join(withdrawn.select("hash_key"), "hash_key", "left_anti")
+        unnamed = self.spark.range(1).select(F.lit(None).cast("string").alias("source_ref"))
+        marks = touched.distinct().union(unnamed).withColumn("src_col", F.lit(_MARK))
+        merged = merge_facts(stored, batch, run_ts, ordered_payload).unionByName(marks, allowMissingColumns=True)
         staging = f"{self.run_dir(run_id)}/staged"
         (self._by_partition(merged).write.mode("overwrite")
          .option("partitionOverwriteMode", "static")  # replaces the folder and marks it complete

@@ -60,6 +60,21 @@ def test_reload_with_decimal_commas_replaces_misread_facts(spark, tmp_path):
     assert _values(store, "x.csv") == {("C", Decimal(5))}
 
 
+def test_fact_stored_without_its_source_is_not_repeated(spark, tmp_path):
+    tables = _folder(spark, tmp_path)
+    options = RunOptions("all", use_offsets=False, fail_fast=False)
+    expected = {r.hash_key for r in run_ingest(
+        tables, FactStore(spark, str(tmp_path / "a")), options, RUN_TS, "a").facts().collect()}
+    known = FactStore(spark, str(tmp_path / "a")).fact_table().where("elemen = 'C'")
+    lost = known.select(F.lit(7).cast("bigint").alias("fact_id"), *known.columns).withColumn(
+        "source_ref", F.lit(None).cast("string"))
+    store = FactStore(spark, str(tmp_path / "b"))
+    run_ingest(tables.replaced(facts_long=tables.facts.unionByName(lost)), store, options, RUN_TS, "b")
+    rows = store.fact_table().collect()
+    assert len(rows) == len(expected) and {r.hash_key for r in rows} == expected
+    assert all(r.source_ref for r in rows)
+
+
 def test_uneven_records():
     assert parse_uneven(b"a,b\n1,2\n") == ([], [])
     assert parse_uneven(b"a,b\n1,2\n3\n") == (["a", "b"], [["1", "2"], ["3"]])
