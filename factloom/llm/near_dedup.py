@@ -206,7 +206,7 @@ def tree_links(sets: list[np.ndarray], left: list[int], right: list[int]) -> lis
             continue
         if a is b:
             stack += [(x, y) for k, x in enumerate(a[3]) for y in a[3][k:]]
-        elif len(a[2]) >= len(b[2]):
+        elif a[3] and (not b[3] or len(a[2]) >= len(b[2])):
             stack += [(x, b) for x in a[3]]
         else:
             stack += [(a, y) for y in b[3]]
