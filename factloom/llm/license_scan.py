@@ -1,9 +1,9 @@
 """Find licence notices in texts by a positional index of rare licence words.
 
-The words of all notices are weighed by how few documents hold them.  In
-each text only its rarest licence words are looked up; each of their places
-votes for a notice at a relative position, and a notice counts when enough
-of its rare words agree on one position and its key phrase stands there.
+The words of all notices are weighed by how few documents hold them.  Only
+the rarest words of each notice are looked up; each of their places votes
+for the notice at a relative position, and a notice counts when enough of
+its rare words agree on one position and its key phrase stands there.
 Short phrases that name a licence are found wherever they stand.
 """
 
@@ -46,8 +46,6 @@ NOTICES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
      "mozilla public license"),
 )
-#: How many of its rarest licence words are looked up in a text.
-LOOKUPS = 16
 #: Share of a notice's looked-up rare words that must agree on one position.
 AGREEING = 0.6
 #: Rare words taken from each notice.
@@ -96,7 +94,7 @@ def _lookup_tables(spark: SparkSession, counts: dict[str, int]) -> tuple[DataFra
 
 
 def license_notices(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                    lookups: int = LOOKUPS, agreeing: float = AGREEING) -> DataFrame:
+                    agreeing: float = AGREEING) -> DataFrame:
     """Licence names and notices in every text.
 
     Columns: ``id_col``, ``n_words``, ``n_base`` (places of licence names),
@@ -120,11 +118,7 @@ def license_notices(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
         F.count("*").alias("n_base"), F.min("start").cast("bigint").alias("first_word"),
         F.max("start").cast("bigint").alias("last_word"), F.collect_set("label").alias("base"))
 
-    by_rarity = F.array(*(F.lit(w) for w in sorted(known, key=lambda w: (counts[w], w))))
-    looked_up = (index.where("term is not null").groupBy("id").agg(F.collect_set("term").alias("held"))
-                 .select("id", F.explode(F.slice(F.array_intersect(by_rarity, "held"), 1, lookups))
-                         .alias("term")))
-    shares = (index.select("id", "at", "term").join(looked_up, ["id", "term"]).join(votes, "term")
+    shares = (index.select("id", "at", "term").join(votes, "term")
               .groupBy("id", "notice", (F.col("at") - F.col("notice_at")).alias("begins"))
               .agg((F.count("*") / F.max("n_rare")).alias("share")).where(F.col("share") >= agreeing))
     keys = stands.where("notice >= 0").select(
