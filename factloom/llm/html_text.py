@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 _ATTRIBUTES = r"""(?:[\s/]++|[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>"'][^\s>]*+)?)?|=)*+"""
 _MARKUP = re.compile(rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>?|<[!?/][^>]*+>?",
                      re.DOTALL)
-_HIDING = re.compile(r"""(?:^|[\s"'/])hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""",
-                     re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>"'][^\s>]*+))?)?""")
+_HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.IGNORECASE)
 _HIDDEN_INPUT = re.compile(r"type\s*=\s*[\"']?hidden", re.IGNORECASE)
-_COLSPAN = re.compile(r"colspan\s*=\s*[\"']?(\d{1,3})", re.IGNORECASE)
+_COLSPAN = re.compile(r"\s*(\d{1,3})")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title noscript iframe".split())
@@ -52,6 +52,14 @@ ALIGNED_WIDTH = 60
 MAX_DEPTH = 256
 
 
+def _attributes(written: str) -> dict[str, str]:
+    """Values by lower-case name; of a repeated attribute the first one counts."""
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(written):
+        found.setdefault(m[1].lower(), html.unescape(m[2] or m[3] or m[4] or ""))
+    return found
+
+
 class _Box:
     """An open block element: its finished lines and the line being filled."""
 
@@ -115,7 +123,7 @@ class _Page:
             else:
                 box.line.append(text)
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, written: str) -> None:
         ends, until = IMPLIED_ENDS.get(tag, (set(), set()))
         if tag in BLOCK and self.count["p"]:
             self._close_within({"p"}, {"td", "th", "table", "li", "div", "button"})
@@ -130,12 +138,14 @@ class _Page:
             return
         self._close_from(MAX_DEPTH)
         parent = self.boxes[-1]
-        hidden = (parent.hidden or tag in UNSEEN or bool(_HIDING.search(attributes))
-                  or tag == "dialog" and not re.search(r"\bopen\b", attributes))
+        attributes = _attributes(written)
+        hidden = (parent.hidden or tag in UNSEEN or "hidden" in attributes
+                  or bool(_HIDING.search(attributes.get("style", "")))
+                  or tag == "dialog" and "open" not in attributes)
         self.open.append(tag)
         self.count[tag] += 1
         if tag in BLOCK or hidden and not parent.hidden:
-            span = int(m[1]) if tag in ("td", "th") and (m := _COLSPAN.search(attributes)) else 1
+            span = int(m[1]) if tag in ("td", "th") and (m := _COLSPAN.match(attributes.get("colspan", ""))) else 1
             self.open[-1] = tag + "\0"
             self.boxes.append(_Box(tag, hidden, tag == "pre" or parent.pre, max(span, 1)))
 
