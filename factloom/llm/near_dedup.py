@@ -1,7 +1,8 @@
 """Near-duplicate groups by an exact n-gram Jaccard join over signature trees.
 
-Two texts are linked when their sets of word 4-grams have a Jaccard
-similarity of at least 0.85.  The join loses no link:
+Two texts are linked when their sets of word n-grams have a Jaccard
+similarity of at least a given one, 0.85 for 4-grams unless told otherwise.
+The join loses no link:
 
 1. Texts with equal sets form one class, which one of them stands for.
 2. Each set is cut into parts by hash.  Linked sets differ in so few
@@ -35,8 +36,6 @@ SIMILAR = 85
 #: A comparison task gets about so many texts and set elements from each of its two blocks.
 BLOCK_TEXTS = 500
 BLOCK_ELEMENTS = 200_000
-#: Sets below this size differ from a linked one in at most one element.
-SMALL = 12
 FAN_OUT = 8
 
 
@@ -57,31 +56,36 @@ class _WordHashes(dict):
         return value
 
 
-def ngram_set(text: str | None, hashes: dict[bytes, int]) -> np.ndarray:
-    """Sorted hashes of a text's distinct 4-grams; of all its words if it has fewer."""
+def ngram_set(text: str | None, hashes: dict[bytes, int], ngram: int = NGRAM) -> np.ndarray:
+    """Sorted hashes of a text's distinct n-grams; of all its words if it has fewer."""
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.empty(0, dtype=np.uint64)
     codes = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
-    n = min(NGRAM, len(codes))
+    n = min(ngram, len(codes))
     grams = np.full(len(codes) - n + 1, n, dtype=np.uint64)
     for i in range(n):
         grams = _mix(grams + codes[i:len(codes) - n + 1 + i])
     return np.unique(grams)
 
 
-def _size_classes(size: int) -> Iterator[tuple[int, int]]:
+def _small(similar: int) -> int:
+    """Sets below this size differ from a linked one in at most one element."""
+    return -(-2 * similar // (100 - similar))
+
+
+def _size_classes(size: int, similar: int) -> Iterator[tuple[int, int]]:
     """Smallest and largest size of the class of a set and of the next one it has partners in."""
-    low = SMALL
+    low = _small(similar)
     while low * 3 // 2 <= size:
         low = low * 3 // 2
     yield low, low * 3 // 2 - 1
     low = low * 3 // 2
-    if 100 * size >= SIMILAR * low:
+    if 100 * size >= similar * low:
         yield low, low * 3 // 2 - 1
 
 
-def part_keys(grams: np.ndarray) -> np.ndarray:
+def part_keys(grams: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
     """Keys of which any two linked, different sets have at least one in common.
 
     Sets up to ``largest`` elements differ in at most ``apart`` elements.  With
@@ -89,16 +93,16 @@ def part_keys(grams: np.ndarray) -> np.ndarray:
     that is not empty is equal.  A set with more empty parts also gives the
     elements that come first by hash, one of which any two such sets share.
     """
-    size, keys = len(grams), []
-    if size < 6:  # any other set is less similar
+    size, small, keys = len(grams), _small(similar), []
+    if size * (100 - similar) < similar:  # any other set is less similar
         return np.empty(0, dtype=np.uint64)
     mixed = _mix(grams + np.uint64(1))
-    if size <= SMALL:
+    if size <= small:
         whole = mixed.sum(dtype=np.uint64)
         keys += [np.array([whole], dtype=np.uint64), whole - mixed]
-    if size >= SMALL:
-        for low, largest in _size_classes(size):
-            apart = (100 - SIMILAR) * 2 * largest // (100 + SIMILAR)
+    if size >= small:
+        for low, largest in _size_classes(size, similar):
+            apart = (100 - similar) * 2 * largest // (100 + similar)
             spare = 2 + apart // 16
             parts = apart + 1 + spare
             part = (mixed % np.uint64(parts)).astype(np.int64)
@@ -108,12 +112,12 @@ def part_keys(grams: np.ndarray) -> np.ndarray:
             salt = np.uint64(low << 32)
             keys.append(_mix(sums + salt + filled.astype(np.uint64)))
             if parts - len(filled) > spare:
-                keys.append(_mix(grams[:size - (SIMILAR * size + 99) // 100 + 1] ^ (salt + np.uint64(7))))
+                keys.append(_mix(grams[:size - (similar * size + 99) // 100 + 1] ^ (salt + np.uint64(7))))
     return np.concatenate(keys)
 
 
-def _described(text: Column) -> Column:
-    """Size, identity and part keys of each text's set of 4-grams."""
+def _described(text: Column, ngram: int, similar: int) -> Column:
+    """Size, identity and part keys of each text's set of n-grams."""
 
     @F.pandas_udf("size bigint, set_id string, keys array<bigint>")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -121,22 +125,22 @@ def _described(text: Column) -> Column:
         for texts in batches:
             rows = []
             for text in texts:
-                grams = ngram_set(text, hashes)
+                grams = ngram_set(text, hashes, ngram)
                 rows.append((len(grams), xxhash.xxh3_128_hexdigest(grams.tobytes()) if len(grams) else None,
-                             part_keys(grams).view(np.int64)))
+                             part_keys(grams, similar).view(np.int64)))
             yield pd.DataFrame(rows, columns=["size", "set_id", "keys"])
 
     return described(text)
 
 
-def _grams(text: Column) -> Column:
-    """Each text's set of 4-grams."""
+def _grams(text: Column, ngram: int) -> Column:
+    """Each text's set of n-grams."""
 
     @F.pandas_udf("array<bigint>")
     def grams(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = _WordHashes()
         for texts in batches:
-            yield pd.Series([ngram_set(text, hashes).view(np.int64) for text in texts], dtype=object)
+            yield pd.Series([ngram_set(text, hashes, ngram).view(np.int64) for text in texts], dtype=object)
 
     return grams(text)
 
@@ -174,7 +178,8 @@ def _tree(bits: list[int], sizes: list[int], members: list[int]) -> tuple:
     return level[0]
 
 
-def tree_links(sets: list[np.ndarray], left: list[int], right: list[int]) -> list[tuple[int, int]]:
+def tree_links(sets: list[np.ndarray], left: list[int], right: list[int],
+               similar: int = SIMILAR) -> list[tuple[int, int]]:
     """Links that connect all linked sets of ``left`` with those of ``right``.
 
     Sets that are connected through others need no link of their own.  Both
@@ -194,7 +199,7 @@ def tree_links(sets: list[np.ndarray], left: list[int], right: list[int]) -> lis
     stack = [(roots[0], roots[-1])]
     while stack:
         a, b = stack.pop()
-        if (100 + SIMILAR) * (a[0] & b[0]).bit_count() < SIMILAR * (a[1] + b[1]):
+        if (100 + similar) * (a[0] & b[0]).bit_count() < similar * (a[1] + b[1]):
             continue
         if not a[3] and not b[3]:
             i, j = a[2][0], b[2][0]
@@ -228,16 +233,19 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
                     "id", "block"))
 
 
-def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", ngram: int = NGRAM,
+                similar: int = SIMILAR) -> DataFrame:
     """``id_col, n_shingles, component_id, links`` for every row of ``docs``.
 
+    Texts are linked when their sets of ``ngram`` consecutive words have at
+    least ``similar`` percent of their union in common, from 67 to 99.
     ``component_id`` is the smallest id that links lead to, the row's own
     included.  ``links`` counts the links kept for the row's class of equal
     sets; links inside a connected group may be left out.  Null and wordless
-    texts have no 4-grams and stand alone.  Rows that repeat an id count as
+    texts have no n-grams and stand alone.  Rows that repeat an id count as
     one text for the links; rows without an id are in no component.
     """
-    rows = saved(docs.select(F.col(id_col).cast("bigint").alias("id"), _described(F.col(text_col)).alias("found"))
+    rows = saved(docs.select(F.col(id_col).cast("bigint").alias("id"), _described(F.col(text_col), ngram, similar).alias("found"))
                  .select("id", "found.*"), "ngram-sets")
     classes = rows.where("size > 0").groupBy("set_id").agg(F.min("id").alias("first"))
     first = rows.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
@@ -246,14 +254,14 @@ def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
     id_of = F.col(id_col).cast("bigint")
     needed = small_side(tasks.select("id").distinct())
     grams = (docs.select(id_of.alias("id"), text_col).join(needed, "id", "left_semi")
-             .select("id", _grams(F.col(text_col)).alias("grams")))
+             .select("id", _grams(F.col(text_col), ngram).alias("grams")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.asarray(g).view(np.uint64) for g in group["grams"]]
         ids, blocks = group["id"].tolist(), group["block"].tolist()
         one, other = int(group["one"].iloc[0]), int(group["other"].iloc[0])
         sides = [[i for i, b in enumerate(blocks) if b == side] for side in (one, other)]
-        found = tree_links(sets, *sides) if all(sides) else []
+        found = tree_links(sets, *sides, similar) if all(sides) else []
         return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
 
     links = saved(grams.join(small_side(tasks), "id").groupBy("hub", "one", "other")
@@ -268,10 +276,11 @@ def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
                     F.coalesce("links", F.lit(0)).alias("links")))
 
 
-def drop_near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def drop_near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", ngram: int = NGRAM,
+                     similar: int = SIMILAR) -> DataFrame:
     """One text of each near-duplicate group, the one with the smallest id, with all columns.
 
     Rows without an id stay.
     """
-    stays = near_groups(docs, text_col, id_col).where(F.col(id_col) != F.col("component_id"))
+    stays = near_groups(docs, text_col, id_col, ngram, similar).where(F.col(id_col) != F.col("component_id"))
     return docs.join(stays.select(F.col(id_col).alias("_goes")), F.col(id_col) == F.col("_goes"), "left_anti")
