@@ -1,8 +1,8 @@
 """Find credentials in texts: known shapes, and strings that look random.
 
 Known shapes are assignments to names such as ``password``, access key ids
-and long hexadecimal strings.  Any other long string of letters and digits
-is read in the smallest encoding that fits it and put through three tests:
+and long hexadecimal strings.  Any other long string of letters, digits
+and joining signs is read in the smallest encoding that fits it and put through three tests:
 chi-squared uniformity over the alphabet, runs about its middle, and serial
 correlation.  A string of ordinary text fails them.  How small a p-value
 counts as a failure is set over all strings of the corpus at once by
@@ -98,7 +98,7 @@ def scan(text: str | None) -> tuple[list[tuple], list[tuple]]:
             upto = max(upto, known[at][2])
             at += 1
         value = m[0]
-        if upto <= m.start() and re.search("[0-9]", value) and re.search("[A-Za-z]", value):
+        if upto <= m.start():
             weight = min(max(len(value) / 32, 0.5), 2.0)
             p = min(max(randomness(value) / weight, 1e-30), 1.0)
             others.append((m.start(), m.end(), int(-math.log10(p) * _STEPS)))
