@@ -22,8 +22,6 @@ UNKNOWN = "und"
 #: Texts sampled per language, and characters taken from each, to fill a dictionary.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 600
-#: The most frequent languages, up to this many, get a dictionary.
-MAX_LANGUAGES = 200
 BLOCK_BYTES = 2_048
 LEVEL = 3
 #: Smallest relative gap between the two best totals that is accepted.
@@ -48,13 +46,14 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     without text or language are not used.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    counts = {r[0]: r[1] for r in usable.groupBy(lang_col).count()
-              .orderBy(F.desc("count"), lang_col).limit(MAX_LANGUAGES).collect()}
+    counts = {r[0]: r[1] for r in usable.groupBy(lang_col).count().collect()}
     if not counts:
         return {}
-    share = F.create_map(*(x for lang, n in counts.items() for x in (F.lit(lang), F.lit(sample_texts / n))))
+    shares = usable.sparkSession.createDataFrame(
+        [(lang, sample_texts / n) for lang, n in counts.items()], "_lang string, _share double")
     middle = F.greatest((F.length(text_col) - sample_chars) / 2, F.lit(0)).cast("int") + 1
-    drawn = (usable.where(F.rand(11) < F.coalesce(share[F.col(lang_col)], F.lit(0.0)))
+    drawn = (usable.withColumn("_drawn", F.rand(11))
+             .join(F.broadcast(shares), F.col(lang_col) == F.col("_lang")).where("_drawn < _share")
              .select(F.col(lang_col).alias("lang"),
                      F.substring(F.col(text_col), middle, F.lit(sample_chars)).alias("passage"))
              .limit(2 * sample_texts * len(counts)).collect())
