@@ -80,8 +80,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, text_col: str = "text",
-                   source_col: str = "source", id_col: str = "doc_id") -> DataFrame:
-    """Pack whole texts by their size in UTF-8 bytes; equal texts form a cluster."""
+                   source_col: str = "source", id_col: str = "doc_id",
+                   cluster_col: str | None = None) -> DataFrame:
+    """Pack whole texts by their size in UTF-8 bytes.
+
+    ``cluster_col`` names the group of copies a text belongs to; without it,
+    equal texts form a cluster.
+    """
     return pack(docs.select(
         F.col(id_col).alias("doc_id"), F.octet_length(text_col).alias("size"),
-        F.col(source_col).alias("source"), F.xxhash64(text_col).alias("cluster")), capacity)
+        F.col(source_col).alias("source"), (F.col(cluster_col) if cluster_col else F.xxhash64(text_col)).alias("cluster")), capacity)

@@ -88,8 +88,11 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training windows."""
-    return packing.pack_documents(read(spark, folder, "documents"))
+    """All documents packed into training windows, none of which holds two near copies."""
+    docs = read(spark, folder, "documents")
+    clusters = (near_dedup.near_groups(docs).where("doc_id is not null").groupBy("doc_id")
+                .agg(F.min("component_id").alias("cluster")))
+    return packing.pack_documents(docs.join(clusters, "doc_id", "left"), cluster_col="cluster")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
