@@ -15,7 +15,9 @@ from factloom.llm import (
     packing,
     quality,
     secret_scan,
+    token_alignment,
     token_counts,
+    vector_graph,
 )
 from factloom.llm.shared import saved
 
@@ -98,3 +100,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of nearly equal documents."""
     return near_dedup.near_groups(read(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.alignment_profile(read(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector."""
+    vectors = read(spark, folder, "embeddings")
+    return vector_graph.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
