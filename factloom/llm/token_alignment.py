@@ -225,14 +225,15 @@ def alignment_profile(docs: DataFrame, folder: str | None = None, text_col: str
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     aligned = saved(align_tokens(docs, folder, text_col, id_col).select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), "n_a", "n_b",
-        digest.alias("groups_sha256"), "a_linked", "b_linked"), "aligned-tokens")
+        F.size("a_linked").cast("bigint").alias("n_links"), digest.alias("groups_sha256"), "a_linked", "b_linked"),
+        "aligned-tokens")
     links = aligned.select("row", F.explode(F.arrays_zip("a_linked", "b_linked")).alias("link")).select(
         "row", F.col("link.a_linked").alias("a"), F.col("link.b_linked").alias("b"))
     known = saved(link_counts(links), "token-links")
     sums = links.join(F.broadcast(known), ["a", "b"]).groupBy("row").agg(
         F.count_if("best").alias("n_best"), F.sum("links").alias("count_sum"))
-    n_links, none = F.size("a_linked").cast("bigint"), F.lit(0).cast("bigint")
+    none = F.lit(0).cast("bigint")
     return aligned.join(sums, "row", "left").select(
-        F.col("id").alias(id_col), "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
+        F.col("id").alias(id_col), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links",
         F.coalesce("n_best", none).alias("n_best"), F.coalesce("count_sum", none).alias("count_sum"),
         "groups_sha256")
