@@ -10,7 +10,8 @@ Layout below a store root (any Hadoop-compatible path):
 * ``runs/<id>/``  per-run working data (the checked load, staged merge).
 
 A load only touches the partitions of its own sources (the fingerprint
-includes ``source_ref``).  Those partitions are merged into a staging
+includes ``source_ref``), and that of facts stored without their source if it
+repeats one of them.  Those partitions are merged into a staging
 folder first and then published with dynamic partition overwrite, so the
 previous table stays readable until the new partitions are committed and
 partitions of other sources are never rewritten.  A complete staging folder
@@ -138,9 +139,19 @@ class FactStore:
         source may state a fact that was stored without its source, so those
         are always included.
         """
-        stored = self.read()
-        return stored.join(batch.select("source_ref").distinct(), "source_ref", "left_semi").select(
-            *STORE_COLUMNS).unionByName(stored.where("source_ref is null"))
+        return self._of_sources(batch).unionByName(self.read().where("source_ref is null"))
+
+    def _of_sources(self, batch: DataFrame) -> DataFrame:
+        return self.read().join(batch.select("source_ref").distinct(), "source_ref", "left_semi").select(*STORE_COLUMNS)
+
+    def _states_unnamed(self, batch: DataFrame) -> bool:
+        """Whether ``batch`` has to do with facts stored without their source.
+
+        Only fingerprints are compared, so that a load which repeats none of
+        those facts leaves their files alone.
+        """
+        unnamed = self.read().where("source_ref is null").select("hash_key", F.lit(True).alias("unnamed"))
+        return not batch.join(unnamed, "hash_key", "left").where("unnamed or source_ref is null").isEmpty()
 
     def upsert(self, batch: DataFrame, run_ts: dt.datetime | None, run_id: str,
                ordered_payload: bool = False, withdrawn: DataFrame | None = None) -> None:
@@ -151,14 +162,18 @@ class FactStore:
         touched one gets a marker row, which ``read`` leaves out.
         """
         self.recover()
-        touched = batch.select("source_ref")
+        touched = batch.select("source_ref", "hash_key")
         if withdrawn is not None:
-            touched = touched.union(withdrawn.select("source_ref"))
-        stored = self.read_sources(touched)
+            touched = touched.union(withdrawn.select("source_ref", "hash_key"))
+        sources = touched.select("source_ref").distinct()
+        if self._states_unnamed(touched):
+            stored = self.read_sources(touched)
+            sources = sources.union(self.spark.range(1).select(F.lit(None).cast("string"))).distinct()
+        else:
+            stored = self._of_sources(touched)
         if withdrawn is not None:
             stored = stored.join(withdrawn.select("hash_key"), "hash_key", "left_anti")
-        unnamed = self.spark.range(1).select(F.lit(None).cast("string").alias("source_ref"))
-        marks = touched.distinct().union(unnamed).withColumn("src_col", F.lit(_MARK))
+        marks = sources.withColumn("src_col", F.lit(_MARK))
         merged = merge_facts(stored, batch, run_ts, ordered_payload).unionByName(marks, allowMissingColumns=True)
         staging = f"{self.run_dir(run_id)}/staged"
         (self._by_partition(merged).write.mode("overwrite")

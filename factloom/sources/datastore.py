@@ -6,18 +6,24 @@ returns one row per delivered response, in the shape of the saved
 normalisation) is the same for live and saved responses.
 
 Planning (``partitions``) runs on the driver: with ``probe_total`` it asks
-each resource for one record to learn its total and cuts ``[start, total)``
-into ranges of ``pages_per_partition`` pages, so executors fetch ranges of
-one resource in parallel.  Inside a range the offset advances by the rows
+each resource for one record to learn its total, ``probes`` resources at a
+time, and cuts ``[start, total)`` into ranges of ``pages_per_partition``
+pages, so executors fetch ranges of one resource in parallel.  Inside a range the offset advances by the rows
 actually received (servers may cap the page size), each page gets
 ``attempts`` tries with a doubling delay, and ``pause`` seconds separate
 pages.  A page that fails every attempt ends its range.
 
+``spark.readStream`` follows the same resources.  Its progress is one position
+per resource, counted in rows, so each batch and each restart asks for new
+rows only.  There a page that fails every attempt fails the batch, which the
+restarted stream repeats; a resource that cannot be asked for its total keeps
+its position until it answers again.
+
 Options: ``url_template`` (with ``{resource}``, ``{offset}``, ``{limit}``;
 ``file://`` URLs read saved responses), ``resources`` (JSON list of
 ``{"resource_id": ..., "start_offset": ...}``), ``page_size`` (100),
 ``attempts`` (3), ``backoff`` (1.0 s), ``pause`` (0.1 s), ``timeout``
-(30 s), ``probe_total`` (true), ``pages_per_partition`` (10).
+(30 s), ``probe_total`` (true), ``probes`` (32), ``pages_per_partition`` (10).
 """
 
 from __future__ import annotations
@@ -28,9 +34,11 @@ import json
 import time
 import urllib.error
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from http.client import HTTPException
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampNTZType,
@@ -95,11 +103,13 @@ def fetch_page(opts: ScanOptions, resource: str, offset: int, limit: int):
                                     timeout=opts.timeout) as response:
             status = getattr(response, "status", None) or 200
             body = json.loads(response.read().decode("utf-8"))
+        if not isinstance(body, dict) or not isinstance(body.get("result") or {}, dict):
+            return status, None, "the response is not a datastore result"
         return status, body, None
     except urllib.error.HTTPError as exc:
         return exc.code, None, f"Request failed with status code {exc.code}"
-    except (urllib.error.URLError, OSError, ValueError) as exc:
-        return None, None, str(exc)
+    except (HTTPException, OSError, ValueError) as exc:  # also a connection lost within the response
+        return None, None, str(exc) or type(exc).__name__
 
 
 def _response_row(resource, offset, limit, attempt, status, body, error):
@@ -146,7 +156,9 @@ def read_range(opts: ScanOptions, part: PageRange):
         time.sleep(opts.pause)
 
 
-class DatastoreReader(DataSourceReader):
+class _Resources:
+    """What batch and stream readers share: the options, totals and page ranges."""
+
     def __init__(self, options: dict):
         self.opts = ScanOptions(
             url_template=options.get("url_template"),
@@ -156,36 +168,71 @@ class DatastoreReader(DataSourceReader):
             pause=float(options.get("pause", 0.1)),
             timeout=float(options.get("timeout", 30)),
         )
-        self.resources = json.loads(options.get("resources", "[]"))
-        self.probe_total = options.get("probe_total", "true").lower() == "true"
-        self.pages_per_partition = int(options.get("pages_per_partition", 10))
+        self.starts = {spec["resource_id"]: int(spec.get("start_offset") or 0)
+                       for spec in json.loads(options.get("resources", "[]"))}
+        self.probes = int(options.get("probes", 32))
+        self.span = self.opts.page_size * int(options.get("pages_per_partition", 10))
 
     def _total(self, resource: str) -> int | None:
-        status, body, _ = fetch_page(self.opts, resource, 0, 1)
-        if body and body.get("success"):
-            return (body.get("result") or {}).get("total")
-        return None
+        _, body, _ = fetch_page(self.opts, resource, 0, 1)
+        return (body.get("result") or {}).get("total") if body and body.get("success") else None
+
+    def totals(self) -> dict[str, int | None]:
+        """The row count of every resource, None where it cannot be learned."""
+        with ThreadPoolExecutor(self.probes) as pool:
+            return dict(zip(self.starts, pool.map(self._total, self.starts)))
+
+    def ranges(self, resource: str, start: int, end: int) -> list[PageRange]:
+        return [PageRange(resource, low, min(low + self.span, end)) for low in range(start, end, self.span)]
+
+
+class DatastoreReader(_Resources, DataSourceReader):
+    def __init__(self, options: dict):
+        super().__init__(options)
+        self.probe_total = options.get("probe_total", "true").lower() == "true"
 
     def partitions(self):
+        totals = self.totals() if self.probe_total and self.opts.url_template else {}
         parts = []
-        span = self.opts.page_size * self.pages_per_partition
-        for spec in self.resources:
-            resource = spec["resource_id"]
-            start = int(spec.get("start_offset") or 0)
-            total = self._total(resource) if self.probe_total else None
-            if total is None:
-                parts.append(PageRange(resource, start, None))
-                continue
-            if start >= total:  # one request tells that nothing new is there
-                parts.append(PageRange(resource, start, None))
-            for low in range(start, total, span):
-                parts.append(PageRange(resource, low, min(low + span, total)))
+        for resource, start in self.starts.items():
+            # Without new rows, or without a total, one open range asks until nothing more comes.
+            parts += self.ranges(resource, start, totals.get(resource) or 0) or [PageRange(resource, start, None)]
         return parts
 
     def read(self, partition: PageRange):
         yield from read_range(self.opts, partition)
 
 
+class DatastoreStreamReader(_Resources, DataSourceStreamReader):
+    def __init__(self, options: dict):
+        super().__init__(options)
+        self.positions: dict[str, int] = {}
+
+    def initialOffset(self):
+        self.positions = dict(self.starts)
+        return self.positions
+
+    def latestOffset(self):
+        found = {}
+        for resource, total in self.totals().items():
+            if total is None and resource not in self.positions:
+                raise ConnectionError(f"{resource} does not answer, and its position is not known yet")
+            found[resource] = max(total or 0, self.positions.get(resource, 0))
+        return found
+
+    def partitions(self, start: dict, end: dict):
+        self.positions = dict(end)
+        return [part for resource, last in end.items()
+                for part in self.ranges(resource, start.get(resource, self.starts.get(resource, 0)), last)]
+
+    def read(self, partition: PageRange):
+        row = None
+        for row in read_range(self.opts, partition):
+            yield row
+        if row is not None and row[8] is None:
+            raise ConnectionError(f"{partition.resource_id}, row {row[2]}: {row[9]}")
+
+
 class DatastorePageSource(DataSource):
     @classmethod
     def name(cls) -> str:
@@ -197,18 +244,29 @@ class DatastorePageSource(DataSource):
     def reader(self, schema):
         return DatastoreReader(self.options)
 
+    def streamReader(self, schema):
+        return DatastoreStreamReader(self.options)
+
 
 def register(spark) -> None:
     spark.dataSource.register(DatastorePageSource)
 
 
+def _load(reader, resources: list[dict], url_template: str | None, options: dict):
+    reader = reader.format("datastore_pages").option("resources", json.dumps(resources))
+    if url_template:
+        reader = reader.option("url_template", url_template)
+    return reader.options(**options).load()
+
+
 def read_pages(spark, resources: list[dict], url_template: str | None, **options):
     """Responses of the given resources; ``resources`` holds ``resource_id``
     and optional ``start_offset``."""
     register(spark)
-    reader = spark.read.format("datastore_pages").option("resources", json.dumps(resources))
-    if url_template:
-        reader = reader.option("url_template", url_template)
-    for key, value in options.items():
-        reader = reader.option(key, str(value))
-    return reader.load()
+    return _load(spark.read, resources, url_template, options)
+
+
+def stream_pages(spark, resources: list[dict], url_template: str, **options):
+    """The same responses as a stream that follows the resources as they grow."""
+    register(spark)
+    return _load(spark.readStream, resources, url_template, options)

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from factloom.functions.stamps import stamp
 from factloom.operators.normalize import api_facts, file_facts, with_reasons
 from factloom.operators.upsert import dedup_by_hash
-from factloom.plans.store import FactStore
+from factloom.plans.store import FactStore, finished_folders
+from factloom.sources.datastore import stream_pages
 from factloom.sources.files import decode_pairs, file_rows, file_spec_pairs
 from factloom.sources.pages import api_page_unnest
 from factloom.sources.specs import with_spec_checks
@@ -59,6 +61,37 @@ def start_api_ingest(pages_stream: DataFrame, specs: DataFrame, store: FactStore
     return writer.start()
 
 
+def start_live_ingest(specs: DataFrame, store: FactStore, url_template: str, checkpoint: str,
+                      every: str | None = None, **options) -> StreamingQuery:
+    """Follow the live API and merge the new rows of every resource into the store.
+
+    The stream runs until it has caught up, or asks again ``every`` so often
+    (``"10 minutes"``).  The responses of each batch are kept below the
+    checkpoint, so a batch repeated after a restart merges what it fetched the
+    first time.  ``options`` are those of ``factloom.sources.datastore``.
+    """
+    spark = specs.sparkSession
+    usable = with_spec_checks(specs).where("valid")
+    resources = usable.where("source_type = 'api'").select("resource_id").distinct().collect()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        path = f"{checkpoint}/pages/batch={batch_id}"
+        if not finished_folders(spark, path):
+            batch.write.mode("overwrite").parquet(path)
+        pages = spark.read.schema(batch.schema).parquet(path)
+        fetched = pages.agg(F.max("fetched_at")).first()[0]
+        if fetched is None:
+            return
+        # Ranges of a resource are fetched in parallel; its rows give the order.
+        in_order = pages.withColumns({
+            "fetch_id": F.col("req_offset") * 1_000 + F.col("attempt"), "fetched_at": stamp(fetched)})
+        _merge_batch(store, api_facts(api_page_unnest(in_order), usable), batch_id, "live-stream")
+
+    writer = (stream_pages(spark, [r.asDict() for r in resources], url_template, **options)
+              .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
 def start_file_ingest(files_stream: DataFrame, specs: DataFrame, store: FactStore,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch of landed file versions into the store;

@@ -1,8 +1,14 @@
 """The paged API source against saved responses read through file:// URLs."""
 
+import http.client
+import io
 import json
+import time
+import urllib.request
 
-from factloom.sources.datastore import read_pages
+import pytest
+
+from factloom.sources.datastore import DatastoreReader, PageRange, ScanOptions, read_pages, read_range
 from factloom.sources.pages import api_page_unnest, fetch_health_report
 
 
@@ -37,3 +43,36 @@ def test_paged_scan_without_url_reports_failures(spark):
     rows = pages.collect()
     assert [(r.req_offset, r.attempt, r.success, r.error) for r in rows] == [
         (5, 1, None, "no datastore URL configured")]
+
+
+class _CutOff(io.BytesIO):
+    """A response whose connection is lost before its end."""
+
+    def read(self, *args):
+        raise http.client.IncompleteRead(b'{"succ', 100)
+
+
+@pytest.mark.parametrize("first", [_CutOff(), io.BytesIO(b"[1, 2]"), io.BytesIO(b"<html>"), io.BytesIO(b'{"result": [1]}')])
+def test_a_failed_page_is_asked_for_again(monkeypatch, first):
+    good = {"success": True, "result": {"records": [{"_id": 1}], "total": 1, "offset": 0}}
+    responses = iter([first, io.BytesIO(json.dumps(good).encode())])
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: next(responses))
+    rows = list(read_range(ScanOptions("http://example/{resource}?offset={offset}", backoff=0, pause=0), PageRange("r", 0, 1)))
+    assert [(r[4], bool(r[7])) for r in rows] == [(1, False), (2, True)]
+    assert rows[0][9] and rows[1][8][1] == ['{"_id":1}']
+
+
+def test_totals_are_asked_for_at_the_same_time(monkeypatch):
+    def slow(url, timeout):
+        time.sleep(0.05)
+        return io.BytesIO(b'{"success": true, "result": {"total": 250}}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", slow)
+    resources = [{"resource_id": f"r{i}", "start_offset": 100 * (i % 3)} for i in range(200)]
+    reader = DatastoreReader({"resources": json.dumps(resources), "url_template": "http://example/{resource}",
+                              "pages_per_partition": "1"})
+    started = time.monotonic()
+    parts = reader.partitions()
+    assert time.monotonic() - started < 5  # one after another they take 10 seconds
+    assert [(p.start, p.end) for p in parts if p.resource_id == "r1"] == [(100, 200), (200, 250)]
+    assert len(parts) == sum(3 - i % 3 for i in range(200))

@@ -3,15 +3,18 @@
 import datetime as dt
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from factloom.operators import reports as R
 from factloom.operators.normalize import api_facts, with_reasons
 from factloom.operators.upsert import FACT_TABLE_COLUMNS, dedup_by_hash, stored_from_facts_long
+from factloom.plans import store as stores
 from factloom.plans.store import FactStore
 from factloom.sources.pages import api_page_unnest
 from factloom.sources.specs import with_spec_checks
-from factloom.streaming.ingest import start_api_ingest, table_stream
+from factloom.streaming.ingest import start_api_ingest, start_live_ingest, table_stream
 from factloom.streaming.reports import category_stats_from_rollup, start_category_rollup
 from test_normalize import PAGE_SCHEMA, SPEC_SCHEMA, _spec
 
@@ -83,3 +86,90 @@ def test_category_stream_restart_never_double_counts(spark, tmp_path):
     got = sorted(category_stats_from_rollup(spark, rollup).collect())
     want = sorted(R.category_stats(spark.createDataFrame(rows, FACTS_SCHEMA)).collect())
     assert got == want
+
+
+def _serve(folder, resource, rows, start, page=2):
+    # Responses made up for the test: pages of two rows from ``start`` on.
+    (folder / resource).mkdir(parents=True, exist_ok=True)
+    for offset in {0, *range(start, len(rows), page)}:
+        body = {"success": True, "result": {"records": rows[offset:offset + page], "total": len(rows),
+                                            "limit": page, "offset": offset}}
+        (folder / resource / f"{offset}.json").write_text(json.dumps(body))
+
+
+def test_live_stream_reads_new_rows_only_and_survives_restarts(spark, tmp_path, monkeypatch):
+    specs = spark.createDataFrame(
+        [_spec(i, f"res-{i}", year_column_regex=r"Data (\d{4})", unit_field="Satuan") for i in (1, 2)], SPEC_SCHEMA)
+    store, api = FactStore(spark, str(tmp_path / "store")), tmp_path / "api"
+    store.bootstrap(stored_from_facts_long(spark.createDataFrame([], FACTS_SCHEMA)))
+    row = lambda i, value: {"_id": i, "Elemen": f"E{i}", "Satuan": "Unit", "Data 2020": str(value)}
+
+    def catch_up():
+        start_live_ingest(specs, store, f"file://{api}/{{resource}}/{{offset}}.json", str(tmp_path / "ckpt"),
+                          page_size=4, backoff=0, pause=0, attempts=2, pages_per_partition=1).awaitTermination()
+
+    def stored():
+        return sorted((r.source_ref, r.elemen, int(r.nilai)) for r in store.fact_table().collect())
+
+    _serve(api, "res-1", [row(i, i) for i in range(5)], 0)
+    _serve(api, "res-2", [row(i, i) for i in range(2)], 0)
+    catch_up()
+    first = [("res-1", f"E{i}", i) for i in range(5)] + [("res-2", f"E{i}", i) for i in range(2)]
+    assert stored() == first
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "store" / "facts").rglob("*.parquet")}
+    catch_up()
+    assert files == {p: p.stat().st_mtime_ns for p in (tmp_path / "store" / "facts").rglob("*.parquet")}
+
+    # Rows read already are edited, and a run stops after its facts were written.
+    _serve(api, "res-1", [row(i, 10 * i) for i in range(8)], 5)
+    published = FactStore._publish
+
+    def stopped(self, staging):
+        published(self, staging)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(FactStore, "_publish", stopped)
+    with pytest.raises(StreamingQueryException):
+        catch_up()
+    monkeypatch.setattr(FactStore, "_publish", published)
+    catch_up()
+    expected = sorted(first + [("res-1", f"E{i}", 10 * i) for i in (5, 6, 7)])
+    assert stored() == expected
+
+    # A page that cannot be read ends the stream; the next one reads it.
+    _serve(api, "res-2", [row(i, i) for i in range(6)], 2)
+    page = (api / "res-2" / "4.json")
+    text = page.read_text()
+    page.write_text("<html>")
+    with pytest.raises(StreamingQueryException):
+        catch_up()
+    page.write_text(text)
+    catch_up()
+    assert stored() == sorted(expected + [("res-2", f"E{i}", i) for i in range(2, 6)])
+    assert stores.finished_folders(spark, str(tmp_path / "ckpt" / "pages" / "*"))
+
+
+def test_facts_without_source_are_rewritten_only_when_repeated(spark, tmp_path):
+    ts = dt.datetime(2025, 1, 1)
+    fact = lambda name, source, key: (1, "k", name, 2020, None, None, "{}", "api", source, key, ts, ts)
+    store = FactStore(spark, str(tmp_path / "store"))
+    store.bootstrap(stored_from_facts_long(spark.createDataFrame(
+        [fact("old", None, "h1"), fact("other", "r1", "h2")], FACTS_SCHEMA)))
+
+    def unnamed_files():
+        return {p.name for p in (tmp_path / "store" / "facts").rglob("*.parquet") if "HIVE_DEFAULT" in str(p)}
+
+    def load(*facts):
+        columns = ["hash_key", "kategori", "elemen", "tahun", "nilai", "satuan", "raw_json", "source_type", "source_ref"]
+        batch = spark.createDataFrame(list(facts), FACTS_SCHEMA).select(*columns).withColumns({
+            "load_ts": F.lit(ts).cast("timestamp_ntz"), "origin_id": F.lit(1).cast("bigint"),
+            "src_row": F.lit(0).cast("bigint"), "src_col": F.lit(0)})
+        store.upsert(batch, ts, "run")
+        return {(r.elemen, r.source_ref) for r in store.fact_table().collect()}
+
+    before = unnamed_files()
+    assert before
+    assert load(fact("new", "r1", "h3")) == {("old", None), ("other", "r1"), ("new", "r1")}
+    assert unnamed_files() == before
+    assert load(fact("old", "r1", "h1")) == {("old", "r1"), ("other", "r1"), ("new", "r1")}
+    assert unnamed_files() != before
