@@ -348,6 +348,14 @@ def file_ingest_run(spark, folder, run_ts=RUN_TS, since=None, limit=0):
     return _run(spark, folder, "file-run", I.RunOptions("csv", since=since, limit=limit), run_ts)
 
 
+def folder_ingest_run(spark, folder, landing, run_ts=RUN_TS, store_root=None):
+    """Load every file source from the folder tree ``landing``; unusable files stop no other source."""
+    t = _t(spark, folder)
+    t = t.replaced(api_pages=spark.createDataFrame([], t.pages.schema))
+    store = FactStore(spark, store_root or new_store_root(spark, "folder-run"))
+    return I.run_ingest(t, store, I.RunOptions("csv", fail_fast=False), run_ts, landing=landing).facts()
+
+
 def ingest_all_sources(spark, folder, run_ts=RUN_TS, since=None, limit=0):
     return _run(spark, folder, "all-run", I.RunOptions("all", since=since, limit=limit), run_ts)
 

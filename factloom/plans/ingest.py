@@ -48,6 +48,7 @@ from factloom.operators.upsert import (
 )
 from factloom.plans.store import RUN_LOG_SCHEMA, FactStore
 from factloom.sources.files import decode_latest, owned_rows, source_validation
+from factloom.sources.folder import decode_folder, folder_rows
 from factloom.sources.pages import (
     api_page_unnest,
     checkpoint_resume,
@@ -137,10 +138,11 @@ def plan_sources(tables: Tables, opts: RunOptions, decoded: DataFrame | None = N
 
 
 def load_facts(tables: Tables, written: DataFrame, opts: RunOptions,
-               decoded: DataFrame | None = None) -> DataFrame:
+               decoded: DataFrame | None = None, landing: str | None = None) -> DataFrame:
     """Facts of the written sources, before the year filter and limit.
 
-    ``decoded`` (``decode_latest`` output) avoids decoding the files again."""
+    ``decoded`` (``decode_latest`` output) avoids decoding the files again;
+    with a ``landing`` folder it is that folder's ``decode_folder`` output."""
     checked = with_spec_checks(tables.specs).join(
         written.select("source_id"), "source_id", "left_semi")
     if opts.use_offsets:
@@ -150,8 +152,8 @@ def load_facts(tables: Tables, written: DataFrame, opts: RunOptions,
     from_api = api_facts(records, checked)
     if decoded is None:
         decoded = decode_latest(tables.files, tables.specs)
-    rows = owned_rows(decoded, tables.files, tables.specs).join(
-        written.select("source_id"), "source_id", "left_semi")
+    rows = folder_rows(decoded, tables.specs) if landing else owned_rows(decoded, tables.files, tables.specs)
+    rows = rows.join(written.select("source_id"), "source_id", "left_semi")
     from_files = file_facts(rows, tables.specs)
     return from_api.unionByName(from_files)
 
@@ -189,8 +191,12 @@ class RunResult:
 
 
 def run_ingest(tables: Tables, store: FactStore, opts: RunOptions,
-               run_ts: dt.datetime = DEFAULT_RUN_TS, run_id: str | None = None) -> RunResult:
-    """Run an ingest into ``store``; a store without a table starts from facts_long."""
+               run_ts: dt.datetime = DEFAULT_RUN_TS, run_id: str | None = None,
+               landing: str | None = None) -> RunResult:
+    """Run an ingest into ``store``; a store without a table starts from facts_long.
+
+    File sources are read from the table of landed files, or from the folder
+    tree ``landing``."""
     spark = tables.spark
     run_id = run_id or uuid.uuid4().hex
     if not store.exists():
@@ -201,13 +207,14 @@ def run_ingest(tables: Tables, store: FactStore, opts: RunOptions,
         tables = tables.replaced(load_offsets=own_offsets)
 
     selected = source_selection(tables.specs, opts.mode, opts.only, opts.source).select("source_id")
-    decoded = store.checkpoint(
-        decode_latest(tables.files, tables.specs.join(selected, "source_id", "left_semi")), run_id, "decoded")
+    specs = tables.specs.join(selected, "source_id", "left_semi")
+    keep = lambda df, name: store.checkpoint(df, run_id, name)
+    decoded = keep(decode_folder(spark, landing, specs, keep) if landing else decode_latest(tables.files, specs), "decoded")
     plan = store.checkpoint(plan_sources(tables, opts, decoded), run_id, "plan")
     written = plan.where(F.col("fate") == "written")
     processed = plan.where(F.col("fate") != "skipped")
 
-    raw = load_facts(tables, written, opts, decoded)
+    raw = load_facts(tables, written, opts, decoded, landing)
     if opts.filtered:
         raw = store.checkpoint(raw, run_id, "facts")
     load = store.checkpoint(filtered_load(raw, opts), run_id, "load")
