@@ -13,7 +13,9 @@ Two rules matter throughout the library:
 
 from __future__ import annotations
 
+import sys
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,52 +25,30 @@ WHITE_SPACE_CLASS = r"\s\p{Z}\u0085\uFEFF"
 
 _TRIM_PATTERN = f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
 
-# Code point ranges whose characters may fold to another single character.
-_FOLD_RANGES = (
-    (0x00C0, 0x024F),  # Latin-1 Supplement letters, Latin Extended-A and -B
-    (0x0370, 0x03FF),  # Greek and Coptic
-    (0x0400, 0x04FF),  # Cyrillic
-    (0x1E00, 0x1EFF),  # Latin Extended Additional
-    (0x1F00, 0x1FFF),  # Greek Extended
-)
-
-# Combining mark blocks, deleted by the fold.
-_MARK_RANGES = (
-    (0x0300, 0x036F),
-    (0x1AB0, 0x1AFF),
-    (0x1DC0, 0x1DFF),
-    (0x20D0, 0x20FF),
-    (0xFE20, 0xFE2F),
-)
-
-
-def _strip_marks(text: str) -> str:
-    decomposed = unicodedata.normalize("NFD", text)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+# Hangul syllables are composed of a leading, a middle and sometimes a trailing letter.
+_HANGUL = ("\uac00", "\ud7a3")
+_LEADING, _MIDDLE, _TRAILING = ("".join(map(chr, range(low, low + n))) for low, n in (
+    (0x1100, 19), (0x1161, 21), (0x11A8, 27)))
 
 
-def _build_fold_table() -> tuple[str, str]:
-    """Derive the translate() table from Unicode data instead of listing it."""
-    sources, targets = [], []
-    for low, high in _FOLD_RANGES:
-        for cp in range(low, high + 1):
-            ch = chr(cp)
-            if unicodedata.category(ch) == "Cn":
-                continue
-            folded = _strip_marks(ch.casefold())
-            if len(folded) == 1 and folded != ch:
-                sources.append(ch)
-                targets.append(folded)
-    deletions = [
-        chr(cp)
-        for low, high in _MARK_RANGES
-        for cp in range(low, high + 1)
-        if unicodedata.combining(chr(cp))
-    ]
-    return "".join(sources) + "".join(deletions), "".join(targets)
+def fold_text(value: str) -> str:
+    """The comparison key of a Python string, used for parameters and to derive the tables below."""
+    decomposed = unicodedata.normalize("NFD", value.rstrip(" ").casefold())
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-FOLD_FROM, FOLD_TO = _build_fold_table()
+@cache
+def _fold_tables() -> tuple[str, str, dict[str, str]]:
+    """Derive from Unicode data what every character folds to.
+
+    Returns the two sides of a translate() table, in which characters without
+    a partner are deleted, and the characters that fold to several.
+    """
+    folded = {ch: fold_text(ch) for ch in map(chr, range(0x21, sys.maxunicode + 1))
+              if ch.casefold() != ch or unicodedata.combining(ch) or unicodedata.decomposition(ch)}
+    single = {ch: to for ch, to in folded.items() if len(to) == 1 and to != ch}
+    return ("".join(single) + "".join(ch for ch, to in folded.items() if not to), "".join(single.values()),
+            {ch: to for ch, to in folded.items() if len(to) > 1})
 
 
 def trim_ws(col: Column) -> Column:
@@ -86,18 +66,25 @@ def is_blank(col: Column) -> Column:
     return col.isNull() | (trim_ws(col) == F.lit(""))
 
 
-def fold_key(col: Column) -> Column:
-    """Comparison key ignoring case, accents and trailing spaces."""
-    lowered = F.lower(F.rtrim(col))
-    lowered = F.replace(lowered, F.lit("ß"), F.lit("ss"))
-    return F.translate(lowered, FOLD_FROM, FOLD_TO)
+def _expanded(ch: Column, several: dict[str, str]) -> Column:
+    """What a character that folds to several folds to; other characters stay."""
+    place = F.instr(F.lit("".join(several)), ch)
+    syllable = F.ascii(ch) - ord(_HANGUL[0])
+    letters = F.concat(*(F.substring(F.lit(text), (number + first).cast("int"), F.lit(1)) for text, number, first in (
+        (_LEADING, F.floor(syllable / 588), 1), (_MIDDLE, F.floor(syllable % 588 / 28), 1),
+        # One place lies before the first trailing letter: the syllable has none.
+        (" " + _TRAILING, syllable % 28, 1))))
+    return (F.when(ch.between(*_HANGUL), F.rtrim(letters))
+            .when(place > 0, F.get(F.split(F.lit(" ".join(several.values())), " "), place - 1)).otherwise(ch))
 
 
-def fold_text(value: str) -> str:
-    """The same key for a Python string, used for parameters."""
-    lowered = value.rstrip(" ").lower().replace("ß", "ss")
-    return lowered.translate(str.maketrans(FOLD_FROM[: len(FOLD_TO)], FOLD_TO,
-                                           FOLD_FROM[len(FOLD_TO):]))
+def fold_key(col: Column) -> Column:
+    """Comparison key ignoring case, accents and trailing spaces."""
+    matching, replace, several = _fold_tables()
+    text = F.rtrim(col)
+    expanded = F.array_join(F.transform(F.split(text, ""), lambda ch: _expanded(ch, several)), "")
+    some = text.rlike(f"[{_HANGUL[0]}-{_HANGUL[1]}{''.join(several)}]")
+    return F.translate(F.when(some, expanded).otherwise(text), matching, replace)
 
 
 def base_name(path_col: Column) -> Column:

@@ -38,10 +38,31 @@ def year_validity_audit(facts: DataFrame, as_of_year: int = 2026) -> DataFrame:
     ).withColumn("share_invalid", F.col("n_invalid") / F.col("n_facts"))
 
 
+class _Number(str):
+    """A JSON number as it was written, so that no digit is lost or refused."""
+
+
 def _not_json(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
+def read_json(text: str):
+    """The one valid JSON value that ``text`` is, with numbers as text."""
+    return json.loads(text, parse_constant=_not_json, parse_float=_Number, parse_int=_Number)
+
+
+def write_json(value) -> str:
+    """``read_json`` undone; half characters, which no column can hold, stay escaped."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{write_json(key)}:{write_json(item)}" for key, item in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(write_json, value)) + "]"
+    if isinstance(value, _Number):
+        return str(value)
+    halves = isinstance(value, str) and any("\ud800" <= c <= "\udfff" for c in value)
+    return json.dumps(value, ensure_ascii=halves)
+
+
 @F.pandas_udf(T.StringType())
 def strict_json_value(texts: pd.Series) -> pd.Series:
     """Each text that is exactly one valid JSON value, written anew; else null.
@@ -50,8 +71,7 @@ def strict_json_value(texts: pd.Series) -> pd.Series:
     """
     def parsed(text):
         try:
-            value = json.loads(text, parse_constant=_not_json)
-            return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+            return write_json(read_json(text))
         except (ValueError, RecursionError):
             return None
 
@@ -86,10 +106,10 @@ def merge_json(target, patch):
 def _apply_patches(records: pd.Series, patches: pd.Series) -> pd.Series:
     out = []
     for record, patch_list in zip(records, patches):
-        merged = json.loads(record)
+        merged = read_json(record)
         for patch in patch_list:
-            merged = merge_json(merged, json.loads(patch))
-        out.append(json.dumps(merged, ensure_ascii=False, separators=(",", ":")))
+            merged = merge_json(merged, read_json(patch))
+        out.append(write_json(merged))
     return pd.Series(out)
 
 

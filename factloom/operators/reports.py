@@ -58,7 +58,8 @@ def approx_category_stats(facts: DataFrame, log_entries: int = 14) -> DataFrame:
     with theta sketches that merge map-side.  A sketch counts exactly until it
     holds ``2 ** log_entries`` different values."""
     def distinct(name):
-        return F.theta_sketch_estimate(F.theta_sketch_agg(fold_key(F.col(name)), log_entries))
+        # The sketch skips empty text, which is a name like any other.
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), fold_key(F.col(name))), log_entries))
 
     return facts.groupBy(fold_key(F.col("kategori")).alias("k_key")).agg(
         F.min("kategori").alias("kategori"),

@@ -157,7 +157,8 @@ def shortest_number(text: str) -> str:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """The text of a string and its formatted runs, without phonetic readings."""
+    return "".join(t.text or "" for t in [*node.findall("m:t", _NS), *node.findall("m:r/m:t", _NS)])
 
 
 def _first_sheet_path(archive: zipfile.ZipFile) -> str:

@@ -20,7 +20,7 @@ from factloom.operators.normalize import api_facts, file_facts, with_reasons
 from factloom.operators.upsert import dedup_by_hash
 from factloom.plans.store import FactStore, finished_folders
 from factloom.sources.datastore import stream_pages
-from factloom.sources.files import decode_pairs, file_rows, file_spec_pairs
+from factloom.sources.files import decode_pairs, file_spec_pairs, owned_rows
 from factloom.sources.pages import api_page_unnest
 from factloom.sources.specs import with_spec_checks
 
@@ -95,17 +95,18 @@ def start_live_ingest(specs: DataFrame, store: FactStore, url_template: str, che
 def start_file_ingest(files_stream: DataFrame, specs: DataFrame, store: FactStore,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch of landed file versions into the store;
-    versions that do not parse are written to ``file_failures``."""
-    usable = specs.join(with_spec_checks(specs).where("valid").select("source_id"),
-                        "source_id", "left_semi")
+    versions that do not parse are written to ``file_failures``.
+
+    As in batch runs, a file whose owner has an unusable spec is not loaded
+    for another source."""
+    usable = with_spec_checks(specs).where("valid").select("source_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        status = decode_pairs(file_spec_pairs(batch, usable)).where(
-            (F.col("kind") == "file") & F.col("error").isNotNull())
-        status.select("file_id", "source_id", "error").write.mode("overwrite").parquet(
-            f"{store.root}/file_failures/batch_id={batch_id}")
-        facts = file_facts(file_rows(batch, usable), usable)
-        _merge_batch(store, facts, batch_id, "file-stream")
+        owned = decode_pairs(file_spec_pairs(batch, specs).join(usable, "source_id", "left_semi"))
+        decoded = store.checkpoint(owned, f"file-stream-{batch_id}", "decoded")
+        decoded.where("kind = 'file' and error is not null").select("file_id", "source_id", "error").write.mode(
+            "overwrite").parquet(f"{store.root}/file_failures/batch_id={batch_id}")
+        _merge_batch(store, file_facts(owned_rows(decoded, batch, specs), specs), batch_id, "file-stream")
 
     writer = files_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -1,4 +1,5 @@
 import hashlib
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +107,17 @@ def test_display_formats(spark):
     assert [r.l for r in labels] == ["abc...", "abc"]
     with pytest.raises(ValueError):
         shorten_label(F.col("x"), 3)
+
+
+def test_fold_key_follows_unicode_for_every_character(spark):
+    def plain(text):
+        decomposed = unicodedata.normalize("NFD", text.casefold())
+        return "".join(c for c in decomposed if not unicodedata.combining(c))
+
+    characters = [chr(c) for c in range(1, 0x110000) if unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")]
+    rows = spark.createDataFrame([(c, f"x{c}y") for c in characters], "c string, text string")
+    wrong = [r.c for r in rows.select("c", fold_key(F.col("text")).alias("key")).collect() if r.key != plain(f"x{r.c}y")]
+    assert not wrong
+    names = ["が한ﬁ", "か\u3099\u1112\u1161\u11abFI", "STRASSE", "straße  "]
+    keys = [r.key for r in spark.createDataFrame([(n,) for n in names], "n string").select(fold_key(F.col("n")).alias("key")).collect()]
+    assert keys[0] == keys[1] and keys[2] == keys[3] == fold_text("Straße")

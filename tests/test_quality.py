@@ -33,6 +33,15 @@ def test_payload_parse_validity(spark):
     assert got[7][:2] == (True, False)
 
 
+def test_payloads_keep_half_characters_and_numbers_of_any_size(spark):
+    # Made up for the test: half a character, numbers that no float or short integer holds, deep nesting.
+    texts = ['{"a":"\\ud83d","b":"\\ud83d\\ude00é"}', '{"a":1e999}', "9" * 5000, "[" * 100_000, '{"a":1.50}']
+    patches = spark.createDataFrame(list(enumerate(texts)), "patch_id long, patch_json string")
+    got = {r.patch_id: (r.valid, r.parsed) for r in Q.payload_parse(patches).collect()}
+    assert got == {0: (True, '{"a":"\\ud83d","b":"😀é"}'), 1: (True, texts[1]),
+                   2: (True, texts[2]), 3: (False, "{}"), 4: (True, texts[4])}
+
+
 def test_recursive_merge():
     target = {"a": {"x": 1, "y": 2}, "b": [1]}
     assert Q.merge_json(target, {"a": {"y": None}, "b": [2]}) == {"a": {"x": 1, "y": None}, "b": [2]}

@@ -131,6 +131,13 @@ def test_approx_category_stats_within_bounds(spark, data_dir):
                 assert abs(got - want) <= 0.05 * want
 
 
+def test_approx_category_stats_counts_empty_names(spark):
+    rows = [("k", name, 2020, "") for name in ("", " ", "A", "a")]
+    row, = R.approx_category_stats(spark.createDataFrame(
+        rows, "kategori string, elemen string, tahun int, source_ref string")).collect()
+    assert (row.unique_elements, row.data_sources) == (2, 1)
+
+
 def test_explorer_filter_and_page(spark):
     rows = [(1, "kesehatan ", "Jumlah Puskesmas", 2020, "h1"), (2, "KESEHATAN", "Klinik", 2021, "h2"),
             (3, "pendidikan", "Puskesmas Sekolah", 2020, "h3"), (4, "Kesehatan", "Puskésmas", None, "h4")]

@@ -14,7 +14,7 @@ from factloom.plans import store as stores
 from factloom.plans.store import FactStore
 from factloom.sources.pages import api_page_unnest
 from factloom.sources.specs import with_spec_checks
-from factloom.streaming.ingest import start_api_ingest, start_live_ingest, table_stream
+from factloom.streaming.ingest import start_api_ingest, start_file_ingest, start_live_ingest, table_stream
 from factloom.streaming.reports import category_stats_from_rollup, start_category_rollup
 from test_normalize import PAGE_SCHEMA, SPEC_SCHEMA, _spec
 
@@ -173,3 +173,31 @@ def test_facts_without_source_are_rewritten_only_when_repeated(spark, tmp_path):
     assert unnamed_files() == before
     assert load(fact("old", "r1", "h1")) == {("old", "r1"), ("other", "r1"), ("new", "r1")}
     assert unnamed_files() != before
+
+
+def test_file_stream_restarts_and_loads_a_file_for_its_owner_only(spark, tmp_path):
+    file_spec = dict(source_type="csv", elemen_field="nama", tahun_field="tahun", nilai_field="jumlah",
+                     delimiter=",", has_header=True, encoding="utf8")
+    specs = spark.createDataFrame([
+        _spec(1, None, file_path="./data/x.csv", **file_spec),
+        _spec(2, None, file_path="./data/y.csv", **file_spec | {"tahun_field": None}),  # owns y.csv, but is incomplete
+        _spec(3, None, file_path="./other/y.csv", **file_spec)], SPEC_SCHEMA)
+    schema = "file_id bigint, file_path string, size_bytes bigint, modified_at timestamp_ntz, content binary"
+    store = FactStore(spark, str(tmp_path / "store"))
+    store.bootstrap(stored_from_facts_long(spark.createDataFrame([], FACTS_SCHEMA)))
+
+    def land(number, path, text):
+        # Files made up for the test.
+        row = (number, f"/landing/{path}", len(text), dt.datetime(2025, 1, number), text.encode())
+        spark.createDataFrame([row], schema).write.parquet(str(tmp_path / "in" / f"landed_files_{number}.parquet"))
+        stream = table_stream(spark, str(tmp_path / "in"), "landed_files", spark.createDataFrame([], schema).schema, 1)
+        start_file_ingest(stream, specs, store, str(tmp_path / "ckpt")).awaitTermination()
+        return {(r.elemen, int(r.nilai), r.source_ref) for r in store.fact_table().collect()}
+
+    first = land(1, "x.csv", "nama,tahun,jumlah\nA,2020,1\n")
+    assert first == {("A", 1, "x.csv")}
+    assert land(2, "y.csv", "nama,tahun,jumlah\nB,2020,2\n") == first
+    assert land(3, "x.csv", "nama,tahun,jumlah\nA,2020\n") == first
+    assert land(4, "x.csv", "nama,tahun,jumlah\nA,2020,1\nC,2021,3\n") == first | {("C", 3, "x.csv")}
+    failures = spark.read.parquet(str(tmp_path / "store" / "file_failures"))
+    assert [r.file_id for r in failures.collect()] == [3]
