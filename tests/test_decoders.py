@@ -48,7 +48,7 @@ def _workbook() -> bytes:
               '<c r="C5"><v>0.30000000000000004</v></c><c r="E5"><v>9</v></c></row>'
               '</sheetData></worksheet>')
     sheet2 = f'<worksheet {ns}><sheetData><row r="1"><c r="A1"><v>7</v></c></row></sheetData></worksheet>'
-    shared = (f'<sst {ns}><si><t>nama</t></si><si><t>tahun</t></si>'
+    shared = (f'<sst {ns}><si><t>nama</t><rPh sb="0" eb="1"><t>reading</t></rPh></si><si><t>tahun</t></si>'
               '<si><r><t>Jumlah </t></r><r><t>Puskesmas</t></r></si><si><t>Posyandu</t></si></sst>')
     workbook = (f'<workbook {ns} {rel}><sheets><sheet name="Data" sheetId="1" r:id="rId1"/>'
                 '<sheet name="Catatan" sheetId="2" r:id="rId2"/></sheets></workbook>')
