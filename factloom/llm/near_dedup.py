@@ -220,7 +220,8 @@ def tree_links(sets: list[np.ndarray], left: list[int], right: list[int],
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """Comparison tasks: ``hub, one, other, id, block`` for each text of each pair of blocks."""
-    places = sets.select("id", F.explode("keys").alias("key"))
+    # Partitioned by key once, for both the grouping and the join.
+    places = sets.select("id", F.explode("keys").alias("key")).repartition("key")
     shared = places.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     members = saved(places.join(shared, "key").select("hub", "id").distinct()
                     .join(sets.groupBy("id").agg(F.max("size").alias("size")), "id"), "neighbourhoods")
@@ -247,8 +248,12 @@ def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     """
     rows = saved(docs.select(F.col(id_col).cast("bigint").alias("id"), _described(F.col(text_col), ngram, similar).alias("found"))
                  .select("id", "found.*"), "ngram-sets")
-    classes = rows.where("size > 0").groupBy("set_id").agg(F.min("id").alias("first"))
-    first = rows.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    sized = rows.where("size > 0")
+    classes = sized.groupBy("set_id").agg(F.min("id").alias("first"), F.count("*").alias("texts"))
+    # Keys are by far the largest column, so the few texts of a repeated set are taken out, not the others looked up.
+    others = sized.select("id", "set_id").join(classes.where("texts > 1"), "set_id").where("id <> first")
+    first = sized.where("id is not null").join(
+        small_side(others.select("id", "set_id").distinct()), ["id", "set_id"], "left_anti")
     tasks = saved(_neighbourhoods(first), "comparisons")
 
     id_of = F.col(id_col).cast("bigint")
