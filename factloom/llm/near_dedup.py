@@ -23,6 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,27 +48,30 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class _WordHashes(dict):
-    """Hashes of words seen so far; starts anew when it has grown large."""
+def _word_codes(texts: pd.Series) -> Iterator[np.ndarray]:
+    """Hashes of the words of each text in order; each distinct word of the batch is hashed once."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    encoded = words.values.dictionary_encode()
+    distinct = encoded.dictionary.cast(pa.large_binary()).to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), dtype=np.uint64, count=len(distinct))
+    places, ends = encoded.indices.to_numpy(), words.offsets.to_numpy()
+    for start, end in zip(ends, ends[1:]):
+        yield hashes[places[start:end]]
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-
-def ngram_set(text: str | None, hashes: dict[bytes, int], ngram: int = NGRAM) -> np.ndarray:
-    """Sorted hashes of a text's distinct n-grams; of all its words if it has fewer."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
-    n = min(ngram, len(codes))
-    grams = np.full(len(codes) - n + 1, n, dtype=np.uint64)
-    for i in range(n):
-        grams = _mix(grams + codes[i:len(codes) - n + 1 + i])
-    return np.unique(grams)
+def ngram_sets(texts: pd.Series, ngram: int = NGRAM) -> Iterator[np.ndarray]:
+    """Sorted hashes of each text's distinct n-grams; of all its words if it has fewer."""
+    for codes in _word_codes(texts):
+        if not len(codes):
+            yield codes
+            continue
+        n = min(ngram, len(codes))
+        grams = np.full(len(codes) - n + 1, n, dtype=np.uint64)
+        for i in range(n):
+            grams = _mix(grams + codes[i:len(codes) - n + 1 + i])
+        grams.sort()
+        yield grams[np.concatenate([[True], grams[1:] != grams[:-1]])]
 
 
 def _small(similar: int) -> int:
@@ -105,9 +110,11 @@ def part_keys(grams: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
             apart = (100 - similar) * 2 * largest // (100 + similar)
             spare = 2 + apart // 16
             parts = apart + 1 + spare
-            part = (mixed % np.uint64(parts)).astype(np.int64)
+            part = (mixed % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)  # short ones sort faster
             order = np.argsort(part, kind="stable")
-            filled, first = np.unique(part[order], return_index=True)
+            part = part[order]
+            first = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
+            filled = part[first]
             sums = np.add.reduceat(mixed[order], first)
             salt = np.uint64(low << 32)
             keys.append(_mix(sums + salt + filled.astype(np.uint64)))
@@ -121,11 +128,9 @@ def _described(text: Column, ngram: int, similar: int) -> Column:
 
     @F.pandas_udf("size bigint, set_id string, keys array<bigint>")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
         for texts in batches:
             rows = []
-            for text in texts:
-                grams = ngram_set(text, hashes, ngram)
+            for grams in ngram_sets(texts, ngram):
                 rows.append((len(grams), xxhash.xxh3_128_hexdigest(grams.tobytes()) if len(grams) else None,
                              part_keys(grams, similar).view(np.int64)))
             yield pd.DataFrame(rows, columns=["size", "set_id", "keys"])
@@ -138,9 +143,8 @@ def _grams(text: Column, ngram: int) -> Column:
 
     @F.pandas_udf("array<bigint>")
     def grams(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = _WordHashes()
         for texts in batches:
-            yield pd.Series([ngram_set(text, hashes, ngram).view(np.int64) for text in texts], dtype=object)
+            yield pd.Series([grams.view(np.int64) for grams in ngram_sets(texts, ngram)], dtype=object)
 
     return grams(text)
 
