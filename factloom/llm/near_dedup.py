@@ -229,6 +229,11 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     shared = places.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     members = saved(places.join(shared, "key").select("hub", "id").distinct()
                     .join(sets.groupBy("id").agg(F.max("size").alias("size")), "id"), "neighbourhoods")
+    # Of a hub that lies in an earlier hub's neighbourhood together with all its texts, no pair is left to compare.
+    homes = members.groupBy(F.col("id").alias("hub")).agg(F.min("hub").alias("home")).where("home < hub")
+    known = members.select(F.col("hub").alias("home"), "id")
+    open_hubs = members.join(homes, "hub").join(known, ["home", "id"], "left_anti").select("hub").distinct()
+    members = members.join(homes.join(open_hubs, "hub", "left_anti"), "hub", "left_anti")
     blocks = members.groupBy("hub").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_ELEMENTS)).alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
