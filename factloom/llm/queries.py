@@ -94,7 +94,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     clusters = (near_dedup.near_groups(docs).where("doc_id is not null").groupBy("doc_id")
                 .agg(F.min("component_id").alias("cluster")))
-    return packing.pack_documents(docs.join(clusters, "doc_id", "left"), cluster_col="cluster")
+    return packing.pack_documents(docs.drop("cluster").join(clusters, "doc_id", "left"), cluster_col="cluster")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
