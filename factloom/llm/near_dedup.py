@@ -13,8 +13,10 @@ The join loses no link:
    OR of the token bitmaps below them and their range of set sizes.  Two
    nodes are descended into together only if the bits they share allow a
    pair similar enough, and if the texts below are not all linked already.
-   Large neighbourhoods are cut into blocks, and each pair of blocks is a
-   task of its own.
+4. Large neighbourhoods are cut into blocks.  At first each block is compared
+   only within itself and with the neighbourhood's first text, which links
+   most copies of one text.  Texts that this leaves apart from the first text
+   are then compared with all others, one pair of blocks in each task.
 """
 
 from __future__ import annotations
@@ -138,17 +140,6 @@ def _described(text: Column, ngram: int, similar: int) -> Column:
     return described(text)
 
 
-def _grams(text: Column, ngram: int) -> Column:
-    """Each text's set of n-grams."""
-
-    @F.pandas_udf("array<bigint>")
-    def grams(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([grams.view(np.int64) for grams in ngram_sets(texts, ngram)], dtype=object)
-
-    return grams(text)
-
-
 class _Links:
     """Groups of linked texts within one task, and the links that joined them."""
 
@@ -223,7 +214,7 @@ def tree_links(sets: list[np.ndarray], left: list[int], right: list[int],
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Comparison tasks: ``hub, one, other, id, block`` for each text of each pair of blocks."""
+    """``hub, id, size`` for each text that shares a key with a hub, the first text that has the key."""
     # Partitioned by key once, for both the grouping and the join.
     places = sets.select("id", F.explode("keys").alias("key")).repartition("key")
     shared = places.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
@@ -233,16 +224,69 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     homes = members.groupBy(F.col("id").alias("hub")).agg(F.min("hub").alias("home")).where("home < hub")
     known = members.select(F.col("hub").alias("home"), "id")
     open_hubs = members.join(homes, "hub").join(known, ["home", "id"], "left_anti").select("hub").distinct()
-    members = members.join(homes.join(open_hubs, "hub", "left_anti"), "hub", "left_anti")
-    blocks = members.groupBy("hub").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_ELEMENTS)).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    return (members.join(blocks, "hub").withColumn("block", block)
-            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    return members.join(homes.join(open_hubs, "hub", "left_anti"), "hub", "left_anti")
+
+
+def _blocks(of: Column) -> Column:
+    """Number of blocks for those rows of a group for which ``of`` holds."""
+    return F.greatest(F.ceil(F.count_if(of) / BLOCK_TEXTS),
+                      F.ceil(F.sum(F.when(of, F.col("size")).otherwise(0)) / BLOCK_ELEMENTS))
+
+
+def _numbers(end: Column) -> Column:
+    """The numbers from 0 to below ``end``, which is at least 1."""
+    return F.sequence(F.lit(0).cast("bigint"), end - 1)
+
+
+def _first_tasks(members: DataFrame) -> DataFrame:
+    """Comparisons within blocks: ``hub, one, other, id, block``; the hub is in each of its blocks."""
+    blocks = members.groupBy("hub").agg(_blocks(F.lit(True)).alias("blocks"))
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
+    return (members.join(blocks, "hub")
+            .withColumn("one", F.explode(F.when(F.col("id") == F.col("hub"), _numbers(F.col("blocks"))).otherwise(own)))
+            .select("hub", "one", F.col("one").alias("other"), "id", F.col("one").alias("block")))
+
+
+def _open_tasks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Comparisons left after the first, in pairs of blocks: ``hub, one, other, id, block``.
+
+    Texts already in the hub's group need no comparison with one another.
+    The others, in the first blocks, are compared with every text.
+    """
+    large = members.groupBy("hub").agg(_blocks(F.lit(True)).alias("blocks")).where("blocks > 1").select("hub")
+    group_of = members.join(large, "hub").join(groups, F.col("id") == F.col("node"), "left").select(
+        "hub", "id", "size", F.coalesce("component", "id").alias("component"))
+    hubs = group_of.where("id = hub").select("hub", F.col("component").alias("core"))
+    placed = group_of.join(hubs, "hub").withColumn("linked", F.col("component") == F.col("core"))
+    counts = placed.groupBy("hub").agg(_blocks(~F.col("linked")).alias("apart"),
+                                       _blocks(F.col("linked")).alias("joined")).where("apart > 0")
+    place, apart, joined = F.xxhash64("id"), F.col("apart"), F.col("joined")
+    return (placed.join(counts, "hub")
+            .withColumn("block", F.when(F.col("linked"), apart + F.pmod(place, joined)).otherwise(F.pmod(place, apart)))
+            .withColumn("with", F.explode(_numbers(F.when(F.col("linked"), apart).otherwise(apart + joined))))
             .select("hub", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"),
                     "id", "block"))
 
 
+def _links(texts: DataFrame, tasks: DataFrame, ngram: int, similar: int) -> DataFrame:
+    """Links ``a, b`` found by the comparisons of ``tasks`` among ``texts`` (``id, text``).
+
+    Texts are sent, not their sets, which are larger and compress badly.
+    """
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sets = list(ngram_sets(group["text"], ngram))
+        ids, blocks = group["id"].tolist(), group["block"].tolist()
+        # A repeated id may come with an empty text.
+        sides = [[i for i, b in enumerate(blocks) if b == side and len(sets[i])]
+                 for side in (group["one"].iloc[0], group["other"].iloc[0])]
+        found = tree_links(sets, *sides, similar) if all(sides) else []
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
+
+    return saved(texts.join(small_side(saved(tasks, "comparisons")), "id").groupBy("hub", "one", "other")
+                 .applyInPandas(compare, "a bigint, b bigint").where("a <> b").distinct(), "links")
+
+
 def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", ngram: int = NGRAM,
                 similar: int = SIMILAR) -> DataFrame:
     """``id_col, n_shingles, component_id, links`` for every row of ``docs``.
@@ -263,23 +307,11 @@ def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     others = sized.select("id", "set_id").join(classes.where("texts > 1"), "set_id").where("id <> first")
     first = sized.where("id is not null").join(
         small_side(others.select("id", "set_id").distinct()), ["id", "set_id"], "left_anti")
-    tasks = saved(_neighbourhoods(first), "comparisons")
-
-    id_of = F.col(id_col).cast("bigint")
-    needed = small_side(tasks.select("id").distinct())
-    grams = (docs.select(id_of.alias("id"), text_col).join(needed, "id", "left_semi")
-             .select("id", _grams(F.col(text_col), ngram).alias("grams")))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.asarray(g).view(np.uint64) for g in group["grams"]]
-        ids, blocks = group["id"].tolist(), group["block"].tolist()
-        one, other = int(group["one"].iloc[0]), int(group["other"].iloc[0])
-        sides = [[i for i, b in enumerate(blocks) if b == side] for side in (one, other)]
-        found = tree_links(sets, *sides, similar) if all(sides) else []
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
+    members = saved(_neighbourhoods(first), "members")
 
-    links = saved(grams.join(small_side(tasks), "id").groupBy("hub", "one", "other")
-                  .applyInPandas(compare, "a bigint, b bigint").where("a <> b").distinct(), "links")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    near = _links(texts, _first_tasks(members), ngram, similar)
+    links = near.union(_links(texts, _open_tasks(members, connected(near)), ngram, similar)).distinct()
     ends = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(
         F.count("*").alias("links"))
     groups = classes.join(connected(links), F.col("first") == F.col("node"), "left").join(ends, "first", "left")
