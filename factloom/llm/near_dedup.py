@@ -9,11 +9,15 @@ The join loses no link:
    elements that at least one part is the same in both, so only texts that
    share a part need comparing.  All texts that share parts with the same
    first text are gathered into one neighbourhood.
-3. In a neighbourhood, texts are the leaves of a tree whose nodes hold the
+3. Each set is also folded into a bitmap of about one bit per element.  Sets
+   differ in at least as many elements as their bitmaps in bits, so most
+   texts that only share a passage are told apart by these alone.  Texts that
+   may be linked, directly or through others, form one neighbourhood anew.
+4. In such a neighbourhood, texts are the leaves of a tree whose nodes hold the
    OR of the token bitmaps below them and their range of set sizes.  Two
    nodes are descended into together only if the bits they share allow a
    pair similar enough, and if the texts below are not all linked already.
-4. Large neighbourhoods are cut into blocks.  At first each block is compared
+5. Large neighbourhoods of both kinds are cut into blocks.  At first each block is compared
    only within itself and with the neighbourhood's first text, which links
    most copies of one text.  Texts that this leaves apart from the first text
    are then compared with all others, one pair of blocks in each task.
@@ -21,7 +25,7 @@ The join loses no link:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +44,8 @@ SIMILAR = 85
 #: A comparison task gets about so many texts and set elements from each of its two blocks.
 BLOCK_TEXTS = 500
 BLOCK_ELEMENTS = 200_000
+#: The same for comparisons of bitmaps, which take one or two bits for each element.
+BITMAP_ELEMENTS = 20_000_000
 FAN_OUT = 8
 
 
@@ -125,21 +131,63 @@ def part_keys(grams: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def folded(grams: np.ndarray) -> bytes:
+    """A bitmap of a set, of the least power of two bits that is not below its size, 64 at least."""
+    mask = np.zeros(max(64, 1 << (len(grams) - 1).bit_length()), dtype=bool)
+    mask[grams & np.uint64(len(mask) - 1)] = True
+    return np.packbits(mask, bitorder="little").tobytes()
+
+
 def _described(text: Column, ngram: int, similar: int) -> Column:
-    """Size, identity and part keys of each text's set of n-grams."""
+    """Size, identity, part keys and bitmap of each text's set of n-grams."""
 
-    @F.pandas_udf("size bigint, set_id string, keys array<bigint>")
+    @F.pandas_udf("size bigint, set_id string, keys array<bigint>, bits binary")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for grams in ngram_sets(texts, ngram):
                 rows.append((len(grams), xxhash.xxh3_128_hexdigest(grams.tobytes()) if len(grams) else None,
-                             part_keys(grams, similar).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["size", "set_id", "keys"])
+                             part_keys(grams, similar).view(np.int64), folded(grams) if len(grams) else None))
+            yield pd.DataFrame(rows, columns=["size", "set_id", "keys", "bits"])
 
     return described(text)
 
 
+def possible_links(sizes: np.ndarray, bitmaps: list[bytes], similar: int = SIMILAR) -> list[tuple[int, int]]:
+    """Pairs that connect all sets whose bitmaps allow a link.
+
+    Sets are reached one from another, so a set is compared only with those
+    not reached yet.  Linked sets have bitmaps of equal or neighbouring
+    widths, of which the wider one is folded once more.
+    """
+    rows = [np.frombuffer(bits, dtype=np.uint64) for bits in bitmaps]
+    widths = np.array([len(row) for row in rows])
+    level = {int(w): np.flatnonzero(widths == w) for w in np.unique(widths)}
+    table = {w: np.stack([rows[i] for i in places]) for w, places in level.items()}
+    links, reached = [], np.zeros(len(rows), dtype=bool)
+    for start in range(len(rows)):
+        waiting = [] if reached[start] else [start]
+        reached[start] = True
+        while waiting:
+            i = waiting.pop()
+            own = len(rows[i])
+            for width in (own // 2, own, own * 2):
+                if width not in level:
+                    continue
+                left = ~reached[level[width]]
+                others, these, row = level[width][left], table[width][left], rows[i]
+                if width > own:
+                    these = these[:, :own] | these[:, own:]
+                elif width < own:
+                    row = row[:width] | row[width:]
+                apart = np.bitwise_count(these ^ row).sum(axis=1, dtype=np.int64)
+                near = others[(100 + similar) * apart <= (100 - similar) * (sizes[others] + sizes[i])].tolist()
+                reached[near] = True
+                waiting += near
+                links += [(i, j) for j in near]
+    return links
+
+
 class _Links:
     """Groups of linked texts within one task, and the links that joined them."""
 
@@ -227,10 +275,10 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     return members.join(homes.join(open_hubs, "hub", "left_anti"), "hub", "left_anti")
 
 
-def _blocks(of: Column) -> Column:
+def _blocks(of: Column, elements: int) -> Column:
     """Number of blocks for those rows of a group for which ``of`` holds."""
     return F.greatest(F.ceil(F.count_if(of) / BLOCK_TEXTS),
-                      F.ceil(F.sum(F.when(of, F.col("size")).otherwise(0)) / BLOCK_ELEMENTS))
+                      F.ceil(F.sum(F.when(of, F.col("size")).otherwise(0)) / elements))
 
 
 def _numbers(end: Column) -> Column:
@@ -238,28 +286,28 @@ def _numbers(end: Column) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), end - 1)
 
 
-def _first_tasks(members: DataFrame) -> DataFrame:
+def _first_tasks(members: DataFrame, elements: int) -> DataFrame:
     """Comparisons within blocks: ``hub, one, other, id, block``; the hub is in each of its blocks."""
-    blocks = members.groupBy("hub").agg(_blocks(F.lit(True)).alias("blocks"))
+    blocks = members.groupBy("hub").agg(_blocks(F.lit(True), elements).alias("blocks"))
     own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
     return (members.join(blocks, "hub")
             .withColumn("one", F.explode(F.when(F.col("id") == F.col("hub"), _numbers(F.col("blocks"))).otherwise(own)))
             .select("hub", "one", F.col("one").alias("other"), "id", F.col("one").alias("block")))
 
 
-def _open_tasks(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_tasks(members: DataFrame, groups: DataFrame, elements: int) -> DataFrame:
     """Comparisons left after the first, in pairs of blocks: ``hub, one, other, id, block``.
 
     Texts already in the hub's group need no comparison with one another.
     The others, in the first blocks, are compared with every text.
     """
-    large = members.groupBy("hub").agg(_blocks(F.lit(True)).alias("blocks")).where("blocks > 1").select("hub")
+    large = members.groupBy("hub").agg(_blocks(F.lit(True), elements).alias("blocks")).where("blocks > 1").select("hub")
     group_of = members.join(large, "hub").join(groups, F.col("id") == F.col("node"), "left").select(
         "hub", "id", "size", F.coalesce("component", "id").alias("component"))
     hubs = group_of.where("id = hub").select("hub", F.col("component").alias("core"))
     placed = group_of.join(hubs, "hub").withColumn("linked", F.col("component") == F.col("core"))
-    counts = placed.groupBy("hub").agg(_blocks(~F.col("linked")).alias("apart"),
-                                       _blocks(F.col("linked")).alias("joined")).where("apart > 0")
+    counts = placed.groupBy("hub").agg(_blocks(~F.col("linked"), elements).alias("apart"),
+                                       _blocks(F.col("linked"), elements).alias("joined")).where("apart > 0")
     place, apart, joined = F.xxhash64("id"), F.col("apart"), F.col("joined")
     return (placed.join(counts, "hub")
             .withColumn("block", F.when(F.col("linked"), apart + F.pmod(place, joined)).otherwise(F.pmod(place, apart)))
@@ -268,23 +316,22 @@ def _open_tasks(members: DataFrame, groups: DataFrame) -> DataFrame:
                     "id", "block"))
 
 
-def _links(texts: DataFrame, tasks: DataFrame, ngram: int, similar: int) -> DataFrame:
-    """Links ``a, b`` found by the comparisons of ``tasks`` among ``texts`` (``id, text``).
+def _compared(members: DataFrame, content: DataFrame, elements: int,
+              compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Links ``a, b`` that ``compare`` finds in the neighbourhoods; ``content`` has what it needs of each ``id``."""
 
-    Texts are sent, not their sets, which are larger and compress badly.
-    """
+    def found(tasks: DataFrame) -> DataFrame:
+        return saved(content.join(small_side(saved(tasks, "comparisons")), "id").groupBy("hub", "one", "other")
+                     .applyInPandas(compare, "a bigint, b bigint").where("a <> b").distinct(), "links")
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = list(ngram_sets(group["text"], ngram))
-        ids, blocks = group["id"].tolist(), group["block"].tolist()
-        # A repeated id may come with an empty text.
-        sides = [[i for i, b in enumerate(blocks) if b == side and len(sets[i])]
-                 for side in (group["one"].iloc[0], group["other"].iloc[0])]
-        found = tree_links(sets, *sides, similar) if all(sides) else []
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
+    near = found(_first_tasks(members, elements))
+    return near.union(found(_open_tasks(members, connected(near), elements))).distinct()
 
-    return saved(texts.join(small_side(saved(tasks, "comparisons")), "id").groupBy("hub", "one", "other")
-                 .applyInPandas(compare, "a bigint, b bigint").where("a <> b").distinct(), "links")
+
+def _pairs(ids: pd.Series, found: list[tuple[int, int]]) -> pd.DataFrame:
+    """The ids of pairs of row numbers."""
+    ids = ids.tolist()
+    return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
 
 
 def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", ngram: int = NGRAM,
@@ -309,9 +356,22 @@ def near_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
         small_side(others.select("id", "set_id").distinct()), ["id", "set_id"], "left_anti")
     members = saved(_neighbourhoods(first), "members")
 
+    def compare_bitmaps(group: pd.DataFrame) -> pd.DataFrame:
+        return _pairs(group["id"], possible_links(group["size"].to_numpy(), group["bits"].tolist(), similar))
+
+    def compare_sets(group: pd.DataFrame) -> pd.DataFrame:
+        sets, blocks = list(ngram_sets(group["text"], ngram)), group["block"].tolist()
+        # A repeated id may come with an empty text.
+        sides = [[i for i, b in enumerate(blocks) if b == side and len(sets[i])]
+                 for side in (group["one"].iloc[0], group["other"].iloc[0])]
+        return _pairs(group["id"], tree_links(sets, *sides, similar) if all(sides) else [])
+
+    possible = connected(_compared(members, first.select("id", "size", "bits"), BITMAP_ELEMENTS, compare_bitmaps))
+    close = saved(possible.select(F.col("component").alias("hub"), F.col("node").alias("id")).join(
+        first.groupBy("id").agg(F.max("size").alias("size")), "id"), "members")
+    # Texts are sent, not their sets, which are larger and compress badly.
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    near = _links(texts, _first_tasks(members), ngram, similar)
-    links = near.union(_links(texts, _open_tasks(members, connected(near)), ngram, similar)).distinct()
+    links = _compared(close, texts, BLOCK_ELEMENTS, compare_sets)
     ends = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(
         F.count("*").alias("links"))
     groups = classes.join(connected(links), F.col("first") == F.col("node"), "left").join(ends, "first", "left")
