@@ -100,6 +100,16 @@ def path_value(map_col: Column, path: Column) -> Column:
     )
 
 
+def path_below(value: Column, path: Column) -> Column:
+    """Like ``path_value``, but the path starts within ``value``, an object or an array."""
+    return F.when(path.isNotNull() & (path != F.lit("")), F.aggregate(F.split(path, r"\."), value, _step))
+
+
+def array_items(value: Column) -> Column:
+    """The items of a JSON array; null for any other value."""
+    return F.when(variant_type(value).startswith("ARRAY"), F.from_json(F.to_json(value), "array<variant>"))
+
+
 def path_values(df: DataFrame, map_col: str, paths: dict[str, Column]) -> DataFrame:
     """Add one variant column per dotted path (see ``path_value``)."""
     return df.withColumns({name: path_value(F.col(map_col), path)

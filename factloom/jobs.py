@@ -17,6 +17,7 @@ from factloom.functions.fingerprint import fingerprint_of_stored
 from factloom.functions.json import bind, path_values, record_map, value_text
 from factloom.functions.numbers import value_stripped, year_prefix, year_stripped
 from factloom.functions.text import clean_text, trim_ws
+from factloom.operators import deliveries as D
 from factloom.operators import normalize as N
 from factloom.operators import quality as Q
 from factloom.operators import reports as R
@@ -24,6 +25,8 @@ from factloom.operators import runlog as L
 from factloom.operators import upsert as U
 from factloom.plans import ingest as I
 from factloom.plans import revisions as V
+from factloom.plans.nested import load_nested
+from factloom.plans.rebuild import rebuilt_facts
 from factloom.plans.salvage import salvage_files
 from factloom.plans.store import FactStore, new_store_root
 from factloom.sources import files as FS
@@ -380,6 +383,25 @@ def file_salvage_ingest(spark, folder, run_ts=RUN_TS):
     return salvage_files(_t(spark, folder), store, run_ts, "salvage")
 
 
+def nested_api_ingest(spark, folder, run_ts=RUN_TS):
+    """Load the API sources whose records nest lists of observations."""
+    store = FactStore(spark, new_store_root(spark, "nested-api"))
+    return load_nested(_t(spark, folder), store, run_ts, "nested")
+
+
+def payload_rebuild(spark, folder, comma_sources=()):
+    """Write the fact table anew under the present mappings, from the kept raw records.
+
+    The table goes to a new place; the one it was made from stays as it is.
+    Values like ``12,5`` are read as 12.5 for the source ids in ``comma_sources``.
+    """
+    t = _t(spark, folder)
+    specs = t.specs.withColumn(N.DECIMAL_COMMA, F.col("source_id").isin(list(comma_sources)))
+    store = FactStore(spark, new_store_root(spark, "rebuild"))
+    store.bootstrap(U.stored_layout(rebuilt_facts(t.facts, specs)))
+    return store.fact_table()
+
+
 def first_api_source(t: Tables) -> str | None:
     """Resource id of the API spec with the lowest source_id."""
     row = (t.specs.where((F.col("source_type") == "api") & F.col("resource_id").isNotNull())
@@ -399,6 +421,15 @@ def dry_run_preview(spark, folder, mode="all", only=None, source=None, since=Non
     return I.dry_run_preview(_t(spark, folder), opts)
 
 
+def published_history(spark, folder):
+    return D.published_history(_all_facts(_t(spark, folder)))
+
+
+def source_profile(spark, folder):
+    t = _t(spark, folder)
+    return D.source_profile(_records(t).unionByName(P.api_page_unnest(t.nested_pages)), _file_rows(t))
+
+
 # -- Reports -----------------------------------------------------------------
 
 def category_stats(spark, folder):

@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 
 from factloom.functions.fingerprint import fingerprint_of_double
 from factloom.functions.json import (
+    array_items,
     bind,
     cell_string,
     json_null,
+    path_below,
+    path_value,
     path_values,
     record_map,
     string_variant,
@@ -143,6 +146,37 @@ def long_api_facts(recs: DataFrame) -> DataFrame:
     return _finish(facts)
 
 
+def nested_api_facts(records: DataFrame, nested_specs: DataFrame) -> DataFrame:
+    """One fact per item of the list of observations in every record.
+
+    The year and value paths of a spec with a ``list_field`` start at the
+    item, all other paths at the record.  A record without that list gives
+    no facts; without a ``list_field`` the record is itself one observation.
+    """
+    single = is_blank(F.col("list_field"))
+    recs = bind(records.join(nested_specs.drop("description"), "resource_id"), {"m": record_map(F.col("record"))})
+    recs = path_values(with_indicator(recs), "m", {"_list": F.col("list_field"), "_s": F.col("satuan_field")})
+    items = recs.withColumn("_items", F.when(single, F.array(F.lit(None).cast("variant"))).otherwise(
+        array_items(F.col("_list")))).select("*", F.posexplode("_items").alias("src_col", "_item"))
+    found = bind(items, {name: F.when(single, path_value(F.col("m"), F.col(field))).otherwise(
+        path_below(F.col("_item"), F.col(field))) for name, field in (("_t", "tahun_field"), ("_n", "nilai_field"))})
+    return _finish(found.select(
+        "source_id",
+        F.col("fetched_at").alias("load_ts"),
+        F.lit("api").alias("source_type"),
+        F.col("fetch_id").alias("origin_id"),
+        "src_row",
+        F.col("src_col").cast("int").alias("src_col"),
+        "kategori",
+        "elemen",
+        year_prefix(value_text(F.col("_t"))).alias("tahun"),
+        value_prefix(cell_string(F.col("_n"))).alias("nilai"),
+        clean_text(value_text(F.col("_s"))).alias("satuan"),
+        F.col("record").alias("raw_json"),
+        F.col("resource_id").alias("source_ref"),
+    ))
+
+
 def with_unit(recs: DataFrame) -> DataFrame:
     """Add ``satuan``: the mapped unit field, else the conventional ``Satuan`` key.
 

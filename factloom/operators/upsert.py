@@ -75,10 +75,13 @@ def stored_from_facts_long(facts: DataFrame) -> DataFrame:
 
     The latest revision of a repeated fingerprint stays.
     """
-    cols = [c for c in FACT_TABLE_COLUMNS]
-    unique = _latest_revision(facts, cols)
+    return stored_layout(_latest_revision(facts, list(FACT_TABLE_COLUMNS)))
+
+
+def stored_layout(unique: DataFrame) -> DataFrame:
+    """A fact table in the store layout, its payloads older than any load's."""
     return unique.select(
-        *[F.col(c) for c in cols],
+        *FACT_TABLE_COLUMNS,
         null_stamp().alias("load_ts"),
         F.lit(None).cast("bigint").alias("origin_id"),
         F.lit(None).cast("bigint").alias("src_row"),

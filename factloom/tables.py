@@ -19,6 +19,8 @@ TABLE_NAMES = (
     "run_log",
     "load_offsets",
     "record_patches",
+    "nested_specs",
+    "nested_pages",
 )
 
 
@@ -69,3 +71,11 @@ class Tables:
     @property
     def patches(self) -> DataFrame:
         return self.read("record_patches")
+
+    @property
+    def nested_specs(self) -> DataFrame:
+        return self.read("nested_specs")
+
+    @property
+    def nested_pages(self) -> DataFrame:
+        return self.read("nested_pages")
