@@ -83,7 +83,8 @@ def fold_key(col: Column) -> Column:
     matching, replace, several = _fold_tables()
     text = F.rtrim(col)
     expanded = F.array_join(F.transform(F.split(text, ""), lambda ch: _expanded(ch, several)), "")
-    some = text.rlike(f"[{_HANGUL[0]}-{_HANGUL[1]}{''.join(several)}]")
+    # One pattern with all these characters would overflow the stack of the regex engine.
+    some = text.rlike(f"[{_HANGUL[0]}-{_HANGUL[1]}]") | (F.translate(text, "".join(several), "") != text)
     return F.translate(F.when(some, expanded).otherwise(text), matching, replace)
 
 
