@@ -1,6 +1,7 @@
 import datetime as dt
+import re
 
-from factloom.operators.upsert import STORE_COLUMNS, dedup_by_hash, merge_facts
+from factloom.operators.upsert import STORE_COLUMNS, dedup_by_hash, merge_facts, merge_rows, merged_rows
 from factloom.functions.fingerprint import fingerprint_of_double
 
 LOAD = ("kategori string, elemen string, tahun int, nilai double, satuan string, "
@@ -54,3 +55,26 @@ def test_dedup_keeps_last_payload_and_counts_copies(spark):
     batch = dedup_by_hash(_load(spark, [("A", 2021, 25.0), ("A", 2021, 25.0)], 1)).collect()
     assert len(batch) == 1
     assert batch[0].n_copies == 2 and batch[0].src_row == 1
+
+
+def test_merge_shuffles_every_payload_once(spark):
+    load = _load(spark, [("A", 2021, 25.0), ("A", 2021, 25.0), ("B", 2022, 45.0)], 1)
+    merged = merged_rows(merge_rows(_empty_store(spark), load), dt.datetime(2026, 1, 1))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange (\w+)\((\w+)", plan) == [("rangepartitioning", "_source")]
+    assert merged.count() == 2
+
+
+def test_merge_finds_facts_stored_without_their_source_and_repeated_ones(spark):
+    batch = _load(spark, [("A", 2021, 25.0)], 3)
+    key = batch.first().hash_key
+    row = lambda source, day, unit, key: ("k", "A", 2021, None, unit, "{}", "api", source, key, dt.datetime(2025, 1, 1),
+                                          dt.datetime(2025, 1, day), None, None, None, None)
+    stored = spark.createDataFrame(
+        [row(None, 1, "old", key), row("r", 2, "old", "other"), row(None, 3, "latest", "other")],
+        _empty_store(spark).schema)
+    merged = {r.hash_key: r for r in merge_facts(stored, batch, dt.datetime(2026, 1, 1)).collect()}
+    assert (merged[key].source_ref, merged[key].ingested_at) == ("r", dt.datetime(2025, 1, 1))
+    assert merged["other"].satuan == "latest" and len(merged) == 2
+    kept = merge_facts(stored, batch, dt.datetime(2026, 1, 1), withdrawn=stored.where("satuan = 'latest'")).collect()
+    assert [r.hash_key for r in kept] == [key]
