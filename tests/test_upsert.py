@@ -78,3 +78,16 @@ def test_merge_finds_facts_stored_without_their_source_and_repeated_ones(spark):
     assert merged["other"].satuan == "latest" and len(merged) == 2
     kept = merge_facts(stored, batch, dt.datetime(2026, 1, 1), withdrawn=stored.where("satuan = 'latest'")).collect()
     assert [r.hash_key for r in kept] == [key]
+
+
+def test_merge_shuffles_packed_fingerprints_and_returns_them_unchanged(spark):
+    keys = ["0f" * 32, "0F" * 32, "0f" * 16, "0f" * 32 + "\n", "", "é", "a\x00", None]
+    day = dt.datetime(2025, 1, 1)
+    stored = spark.createDataFrame(
+        [("k", "A", 2021, None, "Unit", "{}", "api", "r", key, day, day, None, None, None, None) for key in keys],
+        _empty_store(spark).schema)
+    merged = merged_rows(merge_rows(stored, _load(spark, [("A", 2021, 25.0)], 1).limit(0)), day)
+    assert sorted(map(repr, (r.hash_key for r in merged.collect()))) == sorted(map(repr, keys))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[plan.index("RepartitionByExpression"):]
+    assert "unhex(hash_key" in shuffled
