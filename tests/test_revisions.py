@@ -5,6 +5,7 @@ All tables are made up for the tests."""
 import datetime as dt
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -146,6 +147,23 @@ def test_an_interrupted_publish_is_finished_by_the_next_writer(spark, tmp_path,
     store.recover()  # nothing is left to publish
 
 
+def test_the_first_merge_becomes_the_table_without_a_copy(spark, tmp_path, monkeypatch):
+    tables, store = _folder(spark, tmp_path), FactStore(spark, str(tmp_path / "store"))
+    written = []
+    publish = FactStore._publish
+
+    def watched(self, staging):
+        written.append({p.name: p.stat().st_ino for p in Path(staging).rglob("*.parquet")})
+        publish(self, staging)
+
+    monkeypatch.setattr(FactStore, "_publish", watched)
+    run = lambda run_id: I.run_ingest(
+        tables, store, I.RunOptions("api", use_offsets=False, fail_fast=False), RUN_TS, run_id)
+    facts = run("x").facts().collect()
+    assert {p.name: p.stat().st_ino for p in Path(store.facts_path).rglob("*.parquet")} == written[0] != {}
+    assert sorted(run("y").facts().collect(), key=str) == sorted(facts, key=str)
+
+
 def test_upsert_reads_only_the_partitions_of_its_sources(spark, tmp_path):
     tables = _folder(spark, tmp_path)
     store = FactStore(spark, str(tmp_path / "store"))
