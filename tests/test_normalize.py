@@ -4,6 +4,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from factloom.functions.json import record_map
 from factloom.operators import normalize as N
 from factloom.sources.pages import api_page_unnest
 from factloom.sources.specs import spec_validation, with_spec_checks
@@ -89,6 +90,24 @@ def test_wide_records_unpivot(spark):
     assert json.loads(klinik.raw_json)["data 2022"] == "9"
 
 
+def test_provenance_marks_every_fact_but_writes_its_record_once(spark):
+    """The records are made up for the test."""
+    texts = ['{"Elemen":"a \\"b\\" é\\n","Data \\"1\\" 2020":1,"x":{"y":[null,1.50]},"Data 2021":null}',
+             '{"__value_from__":"old","Elemen":"c","Data 2022":"7"}', '{"__value_from__":"Data 2023"}']
+    recs = spark.createDataFrame([(1, row, text) for row, text in enumerate(texts)], "fetch_id bigint, src_row bigint, record string")
+    recs = recs.select("*", F.lit("wide").alias("layout"), F.lit(True).alias("pattern_ok"), F.lit(1).alias("pattern_groups"),
+                       F.when(F.col("src_row") == 2, "__value_from__").otherwise("Elemen").alias("elemen_field"),
+                       F.lit(r"(?:Data .*|__value_from__)(\d{4})?").alias("year_column_regex"), record_map(F.col("record")).alias("m"))
+    facts = N.fact_provenance(recs)
+    found = facts.collect()
+    assert len(found) == 5
+    for fact in found:
+        assert json.loads(fact.raw_json) == json.loads(texts[fact.src_row]) | {"__value_from__": fact.value_from}
+    assert [f.raw_json for f in found if f.src_row == 2] == ['{"__value_from__":"__value_from__"}']
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert "map_filter" not in plan[:plan.index("posexplode(")]
+
+
 def test_long_records_follow_dotted_paths(spark):
     pages, specs = _inputs(spark)
     recs = N.api_records_with_specs(api_page_unnest(pages), with_spec_checks(specs))
