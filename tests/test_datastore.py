@@ -76,3 +76,16 @@ def test_totals_are_asked_for_at_the_same_time(monkeypatch):
     assert time.monotonic() - started < 5  # one after another they take 10 seconds
     assert [(p.start, p.end) for p in parts if p.resource_id == "r1"] == [(100, 200), (200, 250)]
     assert len(parts) == sum(3 - i % 3 for i in range(200))
+
+
+def test_short_ranges_share_a_task(spark, tmp_path):
+    # A resource that does not answer is asked in a task of its own.
+    names = [f"r{i}" for i in range(30)]
+    for i, name in enumerate(names):
+        _save(tmp_path, name, 0, [{"_id": n} for n in range(i + 1)], i + 1)
+    resources = [{"resource_id": name, "start_offset": 0} for name in ["silent", *names]]
+    template = f"file://{tmp_path}/{{resource}}/{{offset}}.json"
+    pages = read_pages(spark, resources, template, backoff=0, pause=0)
+    assert pages.rdd.getNumPartitions() == 4
+    found = {r.resource_id: r.rows_delivered for r in fetch_health_report(pages).collect()}
+    assert found == {"silent": 0} | {name: i + 1 for i, name in enumerate(names)}
